@@ -9,10 +9,16 @@ and return what they stored, read back.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import approximate, quality, reconcile, runs, snapshots, summaries
+from shoplens.plans import comparison_job, dedup_table, summary_job, upserts
+from shoplens.sinks import files, run_record, sized_csv
 from shoplens.sources import landed_csv, run_records, tables
+from shoplens.storage import fresh_dir
 
 
 # Event log summaries.
@@ -223,3 +229,81 @@ def run_record_unnest(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.snapshot_reconcile(run_records.records(tables.run_files(spark, root)))
+
+
+# Reports that store their output.
+
+def event_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """First arrival of every event id, written as a table and read back."""
+    return dedup_table.write_first_arrivals(spark, tables.shop_events(spark, root), fresh_dir(spark, "event_dedup"))
+
+
+def summary_store_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """Country summary written over an existing summary folder, read back."""
+    out = fresh_dir(spark, "country_summary_store")
+    events = tables.shop_events(spark, root)
+    files.overwrite_parquet(summaries.country_summary(events.where(F.col("country") == "US")), out)
+    files.overwrite_parquet(summaries.country_summary(events), out)
+    return spark.read.parquet(out)
+
+
+def run_record_write(spark: SparkSession, root: str) -> DataFrame:
+    """Run record of the event log stored as one indented JSON file, read back."""
+    start = time.perf_counter()
+    combined = summary_job.combined_summary(tables.shop_events(spark, root))
+    master = spark.sparkContext.master
+    record = run_record.pack_record(
+        combined, master, tables.table_path(root, "shop_events"), time.perf_counter() - start,
+        run_record.effective_settings(spark),
+    )
+    path = run_record.write_record(spark, record, fresh_dir(spark, "run_records"))
+    return spark.read.schema(run_records.RECORD_SCHEMA).option("multiLine", True).json(path)
+
+
+def typed_log_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """The summary job on the typed event log; returns the stored total, country and category rows."""
+    out = fresh_dir(spark, "typed_log_summary")
+    result = summary_job.typed_log_summary_job(
+        spark, tables.shop_events(spark, root), tables.table_path(root, "shop_events"),
+        f"{out}/summaries", f"{out}/run_log", spark.sparkContext.master,
+    )
+    return result.combined
+
+
+def event_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """The summary job on landed CSV lines; returns the stored total, country and category rows."""
+    out = fresh_dir(spark, "event_summary")
+    result = summary_job.summarize_landed_lines(
+        spark, tables.event_lines(spark, root), tables.table_path(root, "event_lines"),
+        f"{out}/summaries", f"{out}/results", spark.sparkContext.master,
+    )
+    return result.combined
+
+
+def run_comparison_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs and compares stored run records; returns one row per compared workload."""
+    return comparison_job.compare_runs(spark, tables.run_files(spark, root), fresh_dir(spark, "run_comparison")).summary
+
+
+def sized_csv_export(spark: SparkSession, root: str, target_bytes: int = 1 << 20, chunk_rows: int = 1000) -> DataFrame:
+    """Event log exported as headered CSV up to a byte target, read back with the event schema."""
+    out = fresh_dir(spark, "sized_csv")
+    events = tables.shop_events(spark, root)
+    sized_csv.write_sized_csv(events, out, target_bytes, chunk_rows)
+    return spark.read.schema(tables.SHOP_EVENTS_SCHEMA).options(**sized_csv.CSV_OPTIONS).csv(out)
+
+
+def daily_summary_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Per-day, per-country summary merged batch by batch by arrival date, then one batch rerun."""
+    out = fresh_dir(spark, "daily_summary")
+    events = tables.shop_events(spark, root)
+    upserts.merge_in_batches(spark, out, events, upserts.merge_daily_summary)
+    return upserts.read_daily_summary(spark, out)
+
+
+def user_activity_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user activity merged batch by batch by arrival date."""
+    out = fresh_dir(spark, "user_activity")
+    events = tables.shop_events(spark, root)
+    upserts.merge_in_batches(spark, out, events, upserts.merge_user_activity)
+    return upserts.read_user_activity(spark, out)

@@ -198,7 +198,7 @@ UNION ALL SELECT 'users', CAST(coalesce((SELECT max(users) FROM c), 0) AS DOUBLE
 EVENT_DEDUP_SQL = """
 SELECT event_id, user_id, event_type, product_id, category, price, country, event_time, received_at
 FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at,
-        user_id NULLS FIRST, event_type COLLATE "binary" NULLS FIRST, product_id NULLS FIRST,
+        user_id NULLS FIRST, event_type NULLS FIRST, product_id NULLS FIRST,
         category NULLS FIRST, price NULLS FIRST, country NULLS FIRST, event_time NULLS FIRST) AS rn
       FROM shop_events) WHERE rn = 1
 """
