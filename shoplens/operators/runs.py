@@ -192,9 +192,12 @@ def wall_clock_model(run_log: DataFrame) -> DataFrame:
         F.regr_slope(y, x).alias("slope"),
         F.regr_r2(y, x).alias("r2_raw"),
         F.var_pop(y).alias("var_y"),
+        F.count_distinct(x).alias("xs"),
     )
-    r2 = F.when(F.col("slope").isNotNull() & (F.col("var_y") > 0), F.col("r2_raw"))
-    return fit.select("mode", "runs", "intercept", "slope", r2.alias("r2"))
+    fitted = F.col("xs") >= 2
+    slope = F.when(fitted, F.col("slope"))
+    r2 = F.when(fitted & (F.col("var_y") > 0), F.col("r2_raw"))
+    return fit.select("mode", "runs", F.when(fitted, F.col("intercept")).alias("intercept"), slope.alias("slope"), r2.alias("r2"))
 
 
 # Newest run per workload and mode in DuckDB, for the reference queries below.
@@ -294,7 +297,9 @@ WITH r AS (
   FROM run_log
   WHERE master IS NOT NULL AND total_rows IS NOT NULL AND wall_clock_sec IS NOT NULL AND wall_clock_sec > 0
 )
-SELECT mode, count(*) AS runs, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope,
-       CASE WHEN regr_slope(y, x) IS NOT NULL AND var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
+SELECT mode, count(*) AS runs,
+       CASE WHEN count(DISTINCT x) >= 2 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN count(DISTINCT x) >= 2 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN count(DISTINCT x) >= 2 AND var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
 FROM r GROUP BY mode
 """
