@@ -1,9 +1,10 @@
-"""Exact money arithmetic.
+"""Exact money arithmetic in integer cents.
 
 Prices arrive as doubles with two decimals. Summing doubles gives results that
-change with the order of addition, so with the partitioning. Sums here cast each
-price to a fixed-point decimal (cents), add exactly, and return a double only at
-the end, so every partitioning gives the same bits.
+change with the order of addition, so with the partitioning. Sums here turn
+each price into whole cents (a bigint), add exactly, and convert to a double
+once per group, so every partitioning gives the same bits. Integer sums also
+stay in Spark's fast fixed-width aggregation buffers.
 """
 
 from __future__ import annotations
@@ -11,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money is kept to the cent: decimal(18, 2) holds up to 10^16 currency units.
-MONEY_TYPE = "decimal(18,2)"
 # Reconciliation compares values as written, with ten decimals of headroom.
 COMPARE_TYPE = "decimal(38,10)"
 
@@ -21,24 +20,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_money(price: Column | str) -> Column:
-    """Price as a fixed-point decimal; NaN and infinities become NULL."""
-    return _col(price).try_cast(MONEY_TYPE)
+def cents(price: Column | str) -> Column:
+    """Price in whole cents, rounded to the nearest cent; NaN, infinities and overflow give NULL."""
+    return F.rint(_col(price) * 100).try_cast("bigint")
 
 
-def exact_sum(price: Column | str) -> Column:
-    """Exact sum of the non-null prices as a double, NULL when there are none."""
-    return F.sum(as_money(price)).cast("double")
+def sum_cents(price: Column | str) -> Column:
+    """Exact sum of the non-null prices in cents (bigint), NULL when there are none."""
+    return F.sum(cents(price))
+
 
+def money(total_cents: Column | str) -> Column:
+    """A cent total as the double nearest to its exact decimal value."""
+    return (_col(total_cents).cast("decimal(38,0)") / 100).cast("double")
 
-def exact_sum_decimal(price: Column | str) -> Column:
-    """Exact sum of the non-null prices, kept as a decimal for further math."""
-    return F.sum(as_money(price))
+
+def exact_sum(price: Column | str) -> Column:
+    """Exact sum of the non-null prices as a double, NULL when there are none."""
+    return money(sum_cents(price))
 
 
 def exact_mean(price: Column | str) -> Column:
     """Exact sum divided by the count of non-null prices, NULL when none."""
-    return F.try_divide(exact_sum(price), F.count(as_money(price)))
+    return F.try_divide(exact_sum(price), F.count(cents(price)))
 
 
 def within_cent(left: Column | str, right: Column | str) -> Column:

@@ -55,23 +55,17 @@ def _misra_gries(counters: int):
     largest count is subtracted from all and non-positive keys dropped. Each
     count underestimates the truth by at most rows / (counters + 1), and the
     sums of such summaries over partitions keep that bound for the whole table.
-    One extra row per partition carries the partition's row count.
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = pd.Series(dtype="int64")
-        rows = 0
         for batch in batches:
-            rows += len(batch)
             counts = batch["key"].dropna().astype("int64").value_counts()
             held = held.add(counts, fill_value=0).astype("int64")
             if len(held) > counters:
                 cut = held.nlargest(counters + 1).iloc[-1]
                 held = held[held > cut] - cut
-        out = pd.DataFrame({"key": held.index.astype("int64"), "count": held.values.astype("int64")})
-        out["rows"] = 0
-        total = pd.DataFrame({"key": [None], "count": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True).astype({"key": "Int64", "count": "int64", "rows": "int64"})
+        yield pd.DataFrame({"key": held.index.astype("int64"), "count": held.values.astype("int64")})
 
     return summarize
 
@@ -87,11 +81,11 @@ def approx_heavy_products(events: DataFrame, share: float = 0.005, error: float
     """
     counters = int(round(1 / error))
     summaries = events.select(F.col("product_id").alias("key")).mapInPandas(
-        _misra_gries(counters), "key long, count long, rows long"
+        _misra_gries(counters), "key long, count long"
     )
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows"))
-    total = merged.select(F.sum("rows")).scalar()
-    return merged.where(F.col("key").isNotNull() & (F.col("est") >= (share - error) * total)).select(
+    merged = summaries.groupBy("key").agg(F.sum("count").alias("est"))
+    total = events.select(F.count(F.lit(1))).scalar()
+    return merged.where(F.col("est") >= (share - error) * total).select(
         F.col("key").alias("product_id"), F.col("est").alias("events_estimate")
     )
 

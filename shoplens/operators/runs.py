@@ -200,7 +200,7 @@ def wall_clock_model(run_log: DataFrame) -> DataFrame:
     return fit.select("mode", "runs", F.when(fitted, F.col("intercept")).alias("intercept"), slope.alias("slope"), r2.alias("r2"))
 
 
-# Newest run per workload and mode in DuckDB, for the reference queries below.
+# Newest run per workload and mode, and the pairs, in DuckDB SQL for the queries below.
 LATEST_AND_PAIRS_CTE = """
 latest AS (
   SELECT * FROM (

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.money import as_money, exact_mean, exact_sum, exact_sum_decimal
+from shoplens.functions.money import cents, exact_mean, exact_sum, money, sum_cents
 from shoplens.functions.parse import strict_date, strict_timestamp
 
 EVENT_TYPES = ["view", "click", "add_to_cart", "purchase"]
@@ -90,7 +90,7 @@ def country_category_sets(events: DataFrame) -> DataFrame:
     folding in a zero row, which costs one small shuffle of the summary rows.
     """
     cubed = events.cube("country", "category").agg(
-        F.grouping_id().alias("gid"), events_count(), unique_users(), exact_sum_decimal("price").alias("rev")
+        F.grouping_id().alias("gid"), events_count(), unique_users(), sum_cents("price").alias("rev")
     )
     level = (
         F.when(F.col("gid") == 0, "country_category")
@@ -105,7 +105,7 @@ def country_category_sets(events: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("category"),
         F.lit(0).cast("bigint").alias("events"),
         F.lit(0).cast("bigint").alias("unique_users"),
-        F.lit(None).cast("decimal(28,2)").alias("rev"),
+        F.lit(None).cast("bigint").alias("rev"),
     )
     return (
         rows.unionByName(zero_total)
@@ -113,7 +113,7 @@ def country_category_sets(events: DataFrame) -> DataFrame:
         .agg(
             F.sum("events").alias("events"),
             F.sum("unique_users").alias("unique_users"),
-            F.sum("rev").cast("double").alias("revenue"),
+            money(F.sum("rev")).alias("revenue"),
         )
     )
 
@@ -126,28 +126,28 @@ def product_summary(events: DataFrame) -> DataFrame:
         F.count_if(is_purchase).alias("purchases"),
         unique_users(),
         revenue(),
-        F.sum(F.when(is_purchase, as_money("price"))).cast("double").alias("purchase_revenue"),
+        money(F.sum(F.when(is_purchase, cents("price")))).alias("purchase_revenue"),
     )
 
 
 def top_products_by_revenue(events: DataFrame, n: int = 100) -> DataFrame:
     """The n products with the highest purchase revenue, ties by product id.
 
-    Ranking uses the exact decimal sum, so equal revenues tie exactly.
+    Ranking uses the exact sum in cents, so equal revenues tie exactly.
     """
     per_product = (
         events.where(
             (F.col("event_type") == "purchase") & F.col("product_id").isNotNull() & F.col("price").isNotNull()
         )
         .groupBy("product_id")
-        .agg(exact_sum_decimal("price").alias("rev"), F.count(F.lit(1)).alias("purchases"))
+        .agg(sum_cents("price").alias("rev"), F.count(F.lit(1)).alias("purchases"))
     )
     order = [F.desc("rev"), F.asc("product_id")]
     top = per_product.orderBy(*order).limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "product_id",
-        F.col("rev").cast("double").alias("revenue"),
+        money("rev").alias("revenue"),
         "purchases",
     )
 
@@ -195,12 +195,12 @@ def monthly_category_revenue(events: DataFrame) -> DataFrame:
     """
     month = F.when(strict_timestamp("event_time").isNotNull(), F.substring("event_time", 1, 7))
     monthly = events.groupBy(month.alias("month"), "category").agg(
-        events_count(), exact_sum_decimal("price").alias("rev")
+        events_count(), sum_cents("price").alias("rev")
     )
     cat_total = F.sum("rev").over(Window.partitionBy("category"))
-    share = F.when(cat_total != 0, F.col("rev").cast("double") / cat_total.cast("double"))
+    share = F.when(cat_total != 0, money("rev") / money(cat_total))
     return monthly.select(
-        "month", "category", "events", F.col("rev").cast("double").alias("revenue"), share.alias("share")
+        "month", "category", "events", money("rev").alias("revenue"), share.alias("share")
     )
 
 
@@ -214,7 +214,7 @@ def user_activity(events: DataFrame) -> DataFrame:
         .agg(
             events_count(),
             F.count_if(is_purchase).alias("purchases"),
-            F.sum(F.when(is_purchase, as_money("price"))).cast("double").alias("spend"),
+            money(F.sum(F.when(is_purchase, cents("price")))).alias("spend"),
             F.count_distinct("product_id").alias("products"),
             F.count_distinct("country").alias("countries"),
             F.min(ts).alias("first_event"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.modes import mode_of
-from shoplens.functions.money import as_money
+from shoplens.functions.money import cents, money
 from shoplens.sinks.files import overwrite_parquet
 from shoplens.sinks.run_record import effective_settings, pack_record, write_record
 from shoplens.sources.landed_csv import read_event_csv, typed_events
@@ -37,13 +37,13 @@ def combined_summary(events: DataFrame) -> DataFrame:
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").alias("unique_users"),
-        F.sum(as_money("price")).alias("rev"),
-        F.count(as_money("price")).alias("priced"),
+        F.sum(cents("price")).alias("rev"),
+        F.count(cents("price")).alias("priced"),
     )
     gid = F.col("gid")
     dimension = F.when(gid == 1, "country").when(gid == 2, "category").otherwise("total")
     key = F.when(gid == 1, F.col("country")).when(gid == 2, F.col("category"))
-    revenue = F.col("rev").cast("double")
+    revenue = money("rev")
     rows = sets.select(
         dimension.alias("dimension"),
         key.alias("group_key"),

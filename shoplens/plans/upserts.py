@@ -8,7 +8,7 @@ the final table does not depend on the order of the batches.
 
 Distinct users are not additive, so the per-day summary keeps a second part,
 the distinct (event_date, country, user_id) members; a batch adds only users
-new to a key. Money is kept as exact decimals between merges.
+new to a key. Money is kept as exact integer cents between merges.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.money import as_money
+from shoplens.functions.money import cents, money
 from shoplens.functions.parse import strict_date
 from shoplens.sinks.versioned import VersionedTable
 
@@ -56,7 +56,7 @@ def merge_daily_summary(spark: SparkSession, root: str, batch: DataFrame) -> boo
         return False
     rows = rows.withColumn("event_date", strict_date("event_time"))
     delta = rows.groupBy(*DAY_KEYS).agg(
-        F.count(F.lit(1)).alias("events"), F.sum(as_money("price")).cast("decimal(28,2)").alias("rev")
+        F.count(F.lit(1)).alias("events"), F.sum(cents("price")).alias("rev")
     )
     batch_members = rows.where(F.col("user_id").isNotNull()).select(*DAY_KEYS, "user_id").distinct()
     version = table.latest_version()
@@ -65,7 +65,7 @@ def merge_daily_summary(spark: SparkSession, root: str, batch: DataFrame) -> boo
     if members is None:
         new_members = batch_members
         members_out = batch_members
-        summary = spark.createDataFrame([], "event_date date, country string, events bigint, unique_users bigint, rev decimal(28,2)")
+        summary = spark.createDataFrame([], "event_date date, country string, events bigint, unique_users bigint, rev bigint")
     else:
         cond = _null_safe_on([*DAY_KEYS, "user_id"], "b", "m")
         new_members = batch_members.alias("b").join(members.alias("m"), cond, "left_anti")
@@ -78,7 +78,7 @@ def merge_daily_summary(spark: SparkSession, root: str, batch: DataFrame) -> boo
         *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in DAY_KEYS],
         (F.coalesce(F.col("s.events"), F.lit(0)) + F.coalesce(F.col("d.events"), F.lit(0))).alias("events"),
         (F.coalesce(F.col("s.unique_users"), F.lit(0)) + F.coalesce(F.col("d.new_users"), F.lit(0))).alias("unique_users"),
-        _add(F.col("s.rev"), F.col("d.rev")).cast("decimal(28,2)").alias("rev"),
+        _add(F.col("s.rev"), F.col("d.rev")).alias("rev"),
     )
     next_version = 0 if version is None else version + 1
     table.commit({"members": members_out, "summary": merged}, applied + new_dates, next_version)
@@ -89,7 +89,7 @@ def read_daily_summary(spark: SparkSession, root: str) -> DataFrame | None:
     s = VersionedTable(spark, root).read("summary")
     if s is None:
         return None
-    return s.select(*DAY_KEYS, "events", "unique_users", F.col("rev").cast("double").alias("revenue"))
+    return s.select(*DAY_KEYS, "events", "unique_users", money("rev").alias("revenue"))
 
 
 def merge_user_activity(spark: SparkSession, root: str, batch: DataFrame) -> bool:
@@ -105,7 +105,7 @@ def merge_user_activity(spark: SparkSession, root: str, batch: DataFrame) -> boo
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(is_purchase).alias("purchases"),
-            F.sum(F.when(is_purchase, as_money("price"))).cast("decimal(28,2)").alias("spend"),
+            F.sum(F.when(is_purchase, cents("price"))).alias("spend"),
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
         )
@@ -120,7 +120,7 @@ def merge_user_activity(spark: SparkSession, root: str, batch: DataFrame) -> boo
             "user_id",
             (F.coalesce(c("s.events"), F.lit(0)) + F.coalesce(d("d.events"), F.lit(0))).alias("events"),
             (F.coalesce(c("s.purchases"), F.lit(0)) + F.coalesce(d("d.purchases"), F.lit(0))).alias("purchases"),
-            _add(c("s.spend"), d("d.spend")).cast("decimal(28,2)").alias("spend"),
+            _add(c("s.spend"), d("d.spend")).alias("spend"),
             F.least(c("s.first_seen"), d("d.first_seen")).alias("first_seen"),
             F.greatest(c("s.last_seen"), d("d.last_seen")).alias("last_seen"),
         )
@@ -133,7 +133,7 @@ def read_user_activity(spark: SparkSession, root: str) -> DataFrame | None:
     s = VersionedTable(spark, root).read()
     if s is None:
         return None
-    return s.select("user_id", "events", "purchases", F.col("spend").cast("double").alias("spend"), "first_seen", "last_seen")
+    return s.select("user_id", "events", "purchases", money("spend").alias("spend"), "first_seen", "last_seen")
 
 
 def arrival_batches(events: DataFrame, dates_per_batch: int) -> list[list[str]]:

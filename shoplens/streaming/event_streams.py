@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.money import as_money
+from shoplens.functions.money import cents, money
 from shoplens.functions.parse import strict_timestamp
 from shoplens.operators.quality import CONTENT_COLUMNS
 from shoplens.sinks.files import list_names
@@ -66,8 +66,8 @@ def country_summary_stream(events: DataFrame, partials_dir: str, checkpoint: str
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("country", "user_id").agg(
             F.count(F.lit(1)).alias("events"),
-            F.sum(as_money("price")).cast("decimal(28,2)").alias("rev"),
-            F.count(as_money("price")).alias("priced"),
+            F.sum(cents("price")).alias("rev"),
+            F.count(cents("price")).alias("priced"),
         )
         partial.write.mode("overwrite").parquet(_batch_path(partials_dir, batch_id))
 
@@ -77,7 +77,7 @@ def country_summary_stream(events: DataFrame, partials_dir: str, checkpoint: str
 def read_country_summary(spark: SparkSession, partials_dir: str) -> DataFrame:
     """The exact country summary over every partial written so far."""
     p = spark.read.parquet(partials_dir)
-    rev = F.sum("rev").cast("double")
+    rev = money(F.sum("rev"))
     return p.groupBy("country").agg(
         F.sum("events").alias("events"),
         F.count_distinct("user_id").alias("unique_users"),
