@@ -51,28 +51,34 @@ def record_pairs(records_df: DataFrame) -> DataFrame:
     ).where(F.col("baseline").isNotNull() & F.col("candidate").isNotNull())
 
 
-def _sides(records_df: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
-    """Unnested summaries of one side of each pair, shaped for reconciliation."""
-    paths = pairs.select("workload", F.col(f"{side}.path").alias("path"))
-    flat = unnest(records_df.join(paths.select("path"), "path", "left_semi")).join(paths, "path")
-    return flat.select(
-        "workload", "dimension", "group_key", F.lit(1).cast("bigint").alias("n"),
-        "events", "unique_users", "revenue",
-    )
-
-
 def snapshot_reconcile(records_df: DataFrame) -> DataFrame:
-    """Key-by-key comparison of each workload's newest local and cluster (else yarn) records."""
+    """Key-by-key comparison of each workload's newest local and cluster (else yarn) records.
+
+    The records are unnested once; one join with the small table of paired
+    paths tags each summary row as the baseline or candidate side.
+    """
     pairs = record_pairs(records_df)
-    left = _sides(records_df, pairs, "baseline")
-    right = _sides(records_df, pairs, "candidate")
+    paths = pairs.select("workload", F.col("baseline.path").alias("path"), F.lit(True).alias("is_left")).unionByName(
+        pairs.select("workload", F.col("candidate.path").alias("path"), F.lit(False).alias("is_left"))
+    )
+    flat = unnest(records_df).join(paths, "path").select(
+        "workload", "is_left", "dimension", "group_key", F.lit(1).cast("bigint").alias("n"),
+        "events", "unique_users", "revenue",
+    )
+    left = flat.where(F.col("is_left")).drop("is_left")
+    right = flat.where(~F.col("is_left")).drop("is_left")
     return rec.reconcile(left, right, ["workload"])
 
 
-def run_comparison(records_df: DataFrame) -> DataFrame:
-    """Per paired workload: paths, times, ratio, saving, faster side and key verdict counts."""
+def run_comparison(records_df: DataFrame, compared: DataFrame | None = None) -> DataFrame:
+    """Per paired workload: paths, times, ratio, saving, faster side and key verdict counts.
+
+    ``compared`` may pass already computed :func:`snapshot_reconcile` rows.
+    """
     pairs = record_pairs(records_df)
-    counts = rec.count_statuses(snapshot_reconcile(records_df), ["workload"])
+    if compared is None:
+        compared = snapshot_reconcile(records_df)
+    counts = rec.count_statuses(compared, ["workload"])
     b, c = F.col("baseline.wall_clock_sec"), F.col("candidate.wall_clock_sec")
     out = pairs.join(counts, "workload", "left")
     return out.select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import snapshots
 from shoplens.sinks.files import overwrite_parquet
@@ -26,14 +27,24 @@ class ComparisonOutputs:
 
 
 def compare_runs(spark: SparkSession, files: DataFrame, output_dir: str) -> ComparisonOutputs:
-    """Writes rejected files, the run listing, per-key comparisons and per-pair summaries."""
+    """Writes rejected files, the run listing, per-key comparisons and per-pair summaries.
+
+    Bodies are parsed once into a stored ``records`` table (typed rows plus a
+    record flag); every later output reads that table, so JSON is never
+    parsed twice and lineage stays short.
+    """
     out = output_dir.rstrip("/")
-    records = run_records.records(files)
-    overwrite_parquet(run_records.rejected_files(files), f"{out}/rejected")
+    read = spark.read.parquet
+    overwrite_parquet(run_records.parsed_files(files), f"{out}/parsed")
+    parsed = read(f"{out}/parsed")
+    records = parsed.where("is_record").drop("is_record", "body")
+    overwrite_parquet(
+        parsed.where(~F.col("is_record")).select("path", "body", run_records.rejection_reason().alias("reason")),
+        f"{out}/rejected",
+    )
     overwrite_parquet(snapshots.record_listing(records), f"{out}/listing")
     overwrite_parquet(snapshots.snapshot_reconcile(records), f"{out}/comparison")
-    overwrite_parquet(snapshots.run_comparison(records), f"{out}/summary")
-    read = spark.read.parquet
+    overwrite_parquet(snapshots.run_comparison(records, read(f"{out}/comparison")), f"{out}/summary")
     return ComparisonOutputs(
         read(f"{out}/summary"), read(f"{out}/comparison"), read(f"{out}/listing"), read(f"{out}/rejected")
     )

@@ -68,26 +68,39 @@ def classify_files(files: DataFrame) -> DataFrame:
     )
 
 
-def records(files: DataFrame) -> DataFrame:
-    """Typed run records from (path, body) rows; non-records give no row."""
-    parsed = classify_files(files).where("is_record")
-    v = F.col("doc")
+def _typed_fields(v: Column) -> list[Column]:
     country_type = T.ArrayType(COUNTRY_ITEM).simpleString()
     category_type = T.ArrayType(CATEGORY_ITEM).simpleString()
-    return parsed.select(
-        "path",
+    return [
         *[_get(v, name, t).alias(name) for name, t in SCALARS.items()],
         _get(v, "effective_config", "map<string,string>").alias("effective_config"),
         _get(v, "by_country", country_type).alias("by_country"),
         _get(v, "by_category", category_type).alias("by_category"),
-    )
+    ]
+
+
+def records(files: DataFrame) -> DataFrame:
+    """Typed run records from (path, body) rows; non-records give no row."""
+    parsed = classify_files(files).where("is_record")
+    return parsed.select("path", *_typed_fields(F.col("doc")))
+
+
+def parsed_files(files: DataFrame) -> DataFrame:
+    """Every (path, body) row with ``is_record`` and, for records, the typed fields."""
+    c = classify_files(files)
+    typed = [F.when(F.col("is_record"), f) for f in _typed_fields(F.col("doc"))]
+    names = [*SCALARS, "effective_config", "by_country", "by_category"]
+    return c.select("path", "body", "is_record", *[t.alias(n) for t, n in zip(typed, names)])
+
+
+def rejection_reason() -> Column:
+    return F.when(~F.col("path").endswith(".json"), "not_json_file").otherwise("invalid_body")
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """The (path, body) rows that are not run records, with the reason."""
     c = classify_files(files).where(~F.col("is_record"))
-    reason = F.when(~F.col("path").endswith(".json"), "not_json_file").otherwise("invalid_body")
-    return c.select("path", "body", reason.alias("reason"))
+    return c.select("path", "body", rejection_reason().alias("reason"))
 
 
 def record_workload(records_df: DataFrame) -> Column:
