@@ -6,9 +6,12 @@ keyed full outer join, and commits a new version whose manifest lists the
 absorbed dates. Rerunning a batch therefore leaves the table unchanged, and
 the final table does not depend on the order of the batches.
 
-Distinct users are not additive, so the per-day summary keeps a second part,
-the distinct (event_date, country, user_id) members; a batch adds only users
-new to a key. Money is kept as exact integer cents between merges.
+Distinct users are not additive, so the per-day summary also keeps the
+distinct (event_date, country, user_id) members. They are stored append-only:
+each merge writes only the members new to their key, into its own folder
+partitioned by event month, so no merge rewrites earlier members, and the
+lookup of earlier members reads only the event months the batch touches.
+Money is kept as exact integer cents between merges.
 """
 
 from __future__ import annotations
@@ -27,15 +30,24 @@ def _arrival_date() -> Column:
     return F.to_date("received_at").cast("string")
 
 
-def _pending(table: VersionedTable, batch: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-    """Rows of the batch whose arrival dates are not yet absorbed, those dates, and all absorbed dates."""
+def _pending(table: VersionedTable, batch: DataFrame, dates: list[str] | None) -> tuple[DataFrame, list[str], list[str]]:
+    """Rows of the batch whose arrival dates are not yet absorbed, those dates, and all absorbed dates.
+
+    ``dates`` are the batch's arrival dates when the caller knows them;
+    otherwise the distinct dates (one per day) are read from the batch.
+    """
     applied = table.applied()
-    dates = [r[0] for r in batch.select(_arrival_date()).distinct().collect() if r[0] is not None]
+    if dates is None:
+        dates = [r[0] for r in batch.select(_arrival_date()).distinct().collect() if r[0] is not None]
     new_dates = sorted(set(dates) - set(applied))
     rows = batch.where(_arrival_date().isin(new_dates)) if new_dates else None
     return rows, new_dates, applied
 
 
+def _event_month() -> Column:
+    return F.date_format("event_date", "yyyy-MM")
+
+
 def _null_safe_on(keys: list[str], left: str, right: str) -> Column:
     cond = F.lit(True)
     for k in keys:
@@ -48,10 +60,10 @@ def _add(a: Column, b: Column) -> Column:
     return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
 
 
-def merge_daily_summary(spark: SparkSession, root: str, batch: DataFrame) -> bool:
+def merge_daily_summary(spark: SparkSession, root: str, batch: DataFrame, dates: list[str] | None = None) -> bool:
     """Merges event rows into the per-day, per-country summary. Returns False if nothing was new."""
     table = VersionedTable(spark, root)
-    rows, new_dates, applied = _pending(table, batch)
+    rows, new_dates, applied = _pending(table, batch, dates)
     if rows is None:
         return False
     rows = rows.withColumn("event_date", strict_date("event_time"))
@@ -60,28 +72,39 @@ def merge_daily_summary(spark: SparkSession, root: str, batch: DataFrame) -> boo
     )
     batch_members = rows.where(F.col("user_id").isNotNull()).select(*DAY_KEYS, "user_id").distinct()
     version = table.latest_version()
-    members = table.read("members")
+    next_version = 0 if version is None else version + 1
+    members_root = f"{table.root}/members"
     summary = table.read("summary")
-    if members is None:
+    if summary is None:
         new_members = batch_members
-        members_out = batch_members
         summary = spark.createDataFrame([], "event_date date, country string, events bigint, unique_users bigint, rev bigint")
     else:
+        touched = [r[0] for r in delta.select(_event_month()).distinct().collect()]
+        earlier = spark.read.parquet(members_root).where(F.col("merge") < next_version)
+        month_filter = F.col("event_month").isin([m for m in touched if m is not None])
+        if None in touched:
+            month_filter = month_filter | F.col("event_month").isNull()
+        earlier = earlier.where(month_filter).select(*DAY_KEYS, "user_id")
         cond = _null_safe_on([*DAY_KEYS, "user_id"], "b", "m")
-        new_members = batch_members.alias("b").join(members.alias("m"), cond, "left_anti")
-        members_out = members.unionByName(new_members)
-    added_users = new_members.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("new_users"))
-    d = delta.alias("d").join(added_users.alias("u"), _null_safe_on(DAY_KEYS, "d", "u"), "left").select(
-        "d.*", F.coalesce(F.col("u.new_users"), F.lit(0)).alias("new_users")
-    )
-    merged = summary.alias("s").join(d.alias("d"), _null_safe_on(DAY_KEYS, "s", "d"), "full").select(
-        *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in DAY_KEYS],
-        (F.coalesce(F.col("s.events"), F.lit(0)) + F.coalesce(F.col("d.events"), F.lit(0))).alias("events"),
-        (F.coalesce(F.col("s.unique_users"), F.lit(0)) + F.coalesce(F.col("d.new_users"), F.lit(0))).alias("unique_users"),
-        _add(F.col("s.rev"), F.col("d.rev")).alias("rev"),
-    )
-    next_version = 0 if version is None else version + 1
-    table.commit({"members": members_out, "summary": merged}, applied + new_dates, next_version)
+        new_members = batch_members.alias("b").join(earlier.alias("m"), cond, "left_anti")
+    new_members = new_members.cache()
+    try:
+        new_members.withColumn("event_month", _event_month()).write.mode("overwrite").partitionBy(
+            "event_month"
+        ).parquet(f"{members_root}/merge={next_version}")
+        added_users = new_members.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("new_users"))
+        d = delta.alias("d").join(added_users.alias("u"), _null_safe_on(DAY_KEYS, "d", "u"), "left").select(
+            "d.*", F.coalesce(F.col("u.new_users"), F.lit(0)).alias("new_users")
+        )
+        merged = summary.alias("s").join(d.alias("d"), _null_safe_on(DAY_KEYS, "s", "d"), "full").select(
+            *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in DAY_KEYS],
+            (F.coalesce(F.col("s.events"), F.lit(0)) + F.coalesce(F.col("d.events"), F.lit(0))).alias("events"),
+            (F.coalesce(F.col("s.unique_users"), F.lit(0)) + F.coalesce(F.col("d.new_users"), F.lit(0))).alias("unique_users"),
+            _add(F.col("s.rev"), F.col("d.rev")).alias("rev"),
+        )
+        table.commit({"summary": merged}, applied + new_dates, next_version)
+    finally:
+        new_members.unpersist()
     return True
 
 
@@ -92,10 +115,10 @@ def read_daily_summary(spark: SparkSession, root: str) -> DataFrame | None:
     return s.select(*DAY_KEYS, "events", "unique_users", money("rev").alias("revenue"))
 
 
-def merge_user_activity(spark: SparkSession, root: str, batch: DataFrame) -> bool:
+def merge_user_activity(spark: SparkSession, root: str, batch: DataFrame, dates: list[str] | None = None) -> bool:
     """Merges event rows into the per-user activity table. Returns False if nothing was new."""
     table = VersionedTable(spark, root)
-    rows, new_dates, applied = _pending(table, batch)
+    rows, new_dates, applied = _pending(table, batch, dates)
     if rows is None:
         return False
     is_purchase = F.col("event_type") == "purchase"
@@ -148,7 +171,7 @@ def arrival_batches(events: DataFrame, dates_per_batch: int) -> list[list[str]]:
 def merge_in_batches(spark: SparkSession, root: str, events: DataFrame, merge, dates_per_batch: int = 31) -> None:
     """Feeds the events to ``merge`` batch by batch, in arrival-date order."""
     for dates in arrival_batches(events, dates_per_batch):
-        merge(spark, root, events.where(_arrival_date().isin(dates)))
+        merge(spark, root, events.where(_arrival_date().isin(dates)), dates)
 
 
 DAILY_SUMMARY_UPSERT_SQL = """
