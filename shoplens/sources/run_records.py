@@ -115,7 +115,7 @@ def read_record_files(spark: SparkSession, folder: str) -> DataFrame:
     ``results/<workload>/<mode>_<epoch>.json`` they were stored under.
     """
     base = folder.rstrip("/")
-    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(base)
+    raw = spark.read.text(base, wholetext=True, recursiveFileLookup=True)
     full = F.col("_metadata.file_path")
     rel = F.regexp_replace(full, r"^.*?" + _regex_escape(base.split("://")[-1]) + "/", "")
     return raw.select(rel.alias("path"), F.col("value").alias("body"))
