@@ -52,9 +52,13 @@ def combined_summary(events: DataFrame) -> DataFrame:
         F.when(gid != 3, revenue).alias("revenue"),
         F.when(gid == 1, F.try_divide(revenue, F.col("priced"))).alias("avg_price"),
     )
-    zero_total = events.sparkSession.createDataFrame(
-        [("total", None, 0, None, None, None)],
-        "dimension string, group_key string, events bigint, unique_users bigint, revenue double, avg_price double",
+    zero_total = events.sparkSession.range(1).select(
+        F.lit("total").alias("dimension"),
+        F.lit(None).cast("string").alias("group_key"),
+        F.lit(0).cast("bigint").alias("events"),
+        F.lit(None).cast("bigint").alias("unique_users"),
+        F.lit(None).cast("double").alias("revenue"),
+        F.lit(None).cast("double").alias("avg_price"),
     )
     keys = ["dimension", "group_key"]
     return (

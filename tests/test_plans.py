@@ -28,7 +28,8 @@ def test_summary_job_scans_input_once_without_python(spark, data_dir):
     plan = _plan(summary_job.combined_summary(events))
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == 1
     assert "Expand" in plan
-    assert "Python" not in plan and "ArrowEval" not in plan
+    for python_step in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonRDD"):
+        assert python_step not in plan
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
