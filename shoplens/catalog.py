@@ -227,6 +227,16 @@ def run_record_unnest(spark: SparkSession, root: str) -> DataFrame:
     return run_records.unnest(run_records.records(tables.run_files(spark, root)))
 
 
+def record_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Newest stored run record per workload and mode, numbered local, cluster, yarn, then others."""
+    return snapshots.record_listing(run_records.records(tables.run_files(spark, root)))
+
+
+def rejected_run_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stored files that are not valid JSON run records, with the reason they were set aside."""
+    return run_records.rejected_files(tables.run_files(spark, root))
+
+
 def snapshot_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.snapshot_reconcile(run_records.records(tables.run_files(spark, root)))
 

@@ -108,3 +108,22 @@ def test_snapshot_reconcile_matches_python(spark, data_dir, records):
     }
     assert got == want
     assert Counter(want.values())["match"] > 0
+
+
+def test_listing_and_rejected_files(spark, data_dir, records):
+    root = f"{data_dir}/odd"
+    rejected = catalog.rejected_run_files(spark, root).collect()
+    total = pq.read_metadata(f"{root}/run_files.parquet").num_rows
+    good = catalog.run_record_scan(spark, root).count()
+    assert len(rejected) + good == total
+    assert {r.reason for r in rejected} <= {"not_json_file", "invalid_body"}
+    listing = catalog.record_listing(spark, f"{data_dir}/sf0.01").collect()
+    by_wl = defaultdict(list)
+    for r in listing:
+        by_wl[r.workload].append((r.position, r.mode))
+    order = {"local": 0, "cluster": 1, "yarn": 2}
+    for rows in by_wl.values():
+        rows.sort()
+        assert [p for p, _ in rows] == list(range(1, len(rows) + 1))
+        keys = [(order.get(m, 3), m) for _, m in rows]
+        assert keys == sorted(keys)
