@@ -78,28 +78,33 @@ def _expected(lines):
     return typed, bad
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def lines(data_dir):
-    t = pq.read_table(f"{data_dir}/sf0.01/event_lines.parquet").to_pylist()
+def lines(folder):
+    t = pq.read_table(f"{folder}/event_lines.parquet").to_pylist()
     return [(r["file_name"], r["line_no"], r["line"]) for r in t]
 
 
-def test_typed_scan_matches_python_csv(spark, data_dir, lines):
+def test_typed_scan_matches_python_csv(spark, folder, lines):
     want, _ = _expected(lines)
-    got = [tuple(r) for r in catalog.csv_typed_scan(spark, f"{data_dir}/sf0.01").collect()]
+    got = [tuple(r) for r in catalog.csv_typed_scan(spark, folder).collect()]
     assert Counter(got) == Counter(want)
 
 
-def test_bad_lines_match_python_csv(spark, data_dir, lines):
+def test_bad_lines_match_python_csv(spark, folder, lines):
     _, want = _expected(lines)
-    got = [tuple(r) for r in catalog.csv_bad_lines(spark, f"{data_dir}/sf0.01").collect()]
+    got = [tuple(r) for r in catalog.csv_bad_lines(spark, folder).collect()]
     assert Counter(got) == Counter(want)
     assert {p for _, _, p, _ in want} >= {"field_count", "bad_number"}
 
 
-def test_file_stats_add_up(spark, data_dir, lines):
+def test_file_stats_add_up(spark, folder, lines):
     _, bad = _expected(lines)
-    stats = {r.file_name: r for r in catalog.csv_file_stats(spark, f"{data_dir}/sf0.01").collect()}
+    stats = {r.file_name: r for r in catalog.csv_file_stats(spark, folder).collect()}
     per_file = Counter(fn for fn, _, _ in lines)
     assert {k: v.lines for k, v in stats.items()} == dict(per_file)
     assert sum(r.bad_lines for r in stats.values()) == len(bad)
