@@ -25,12 +25,13 @@ def _col(c: Column | str) -> Column:
 
 def strip_cr(line: Column | str) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    text = _col(line)
+    return F.when(text.endswith("\r"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
 
 
 def is_header(line: Column | str) -> Column:
     """True for the header, with or without a leading byte order mark."""
-    return F.regexp_replace(strip_cr(line), "^" + BOM, "") == HEADER
+    return strip_cr(line).isin(HEADER, BOM + HEADER)
 
 
 def is_blank(line: Column | str) -> Column:
@@ -38,8 +39,14 @@ def is_blank(line: Column | str) -> Column:
 
 
 def raw_fields(line: Column | str) -> Column:
-    """Array of the raw (still quoted) fields of a line without its carriage return."""
-    return F.regexp_extract_all(strip_cr(line), F.lit(FIELD_PATTERN), 1)
+    """Array of the raw (still quoted) fields of a line without its carriage return.
+
+    Lines without any double quote, nearly all of them, are split on commas
+    directly; only quoted lines go through the field regular expression.
+    """
+    body = strip_cr(line)
+    quoted = F.instr(body, '"') > 0
+    return F.when(quoted, F.regexp_extract_all(body, F.lit(FIELD_PATTERN), 1)).otherwise(F.split(body, ",", -1))
 
 
 def unquote(field: Column) -> Column:
