@@ -40,6 +40,11 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
+def hour_start(ntz: Column) -> Column:
+    """Start of the hour of a zone-free timestamp, computed without any time zone."""
+    return F.make_timestamp_ntz(F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.lit(0), F.lit(0))
+
+
 def instant(ntz: Column) -> Column:
     """A zone-free timestamp as the TIMESTAMP instant with the same UTC wall-clock reading.
 
@@ -162,10 +167,11 @@ def quarantine_stream(
             earlier = spark.read.parquet(progress).where(F.col("batch_id") < batch_id)
             seen = earlier.agg(F.max("max_event_time")).first()[0]
         ts = strict_timestamp("event_time")
-        hour_end = F.date_trunc("hour", ts).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
+        hour_end = F.timestamp_add("HOUR", F.lit(1), hour_start(ts))
         tagged = batch.withColumn("__ts", ts).withColumn("__hour_end", hour_end)
         if seen is not None:
-            watermark = F.lit(seen).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness_sec} SECOND")
+            seen_ntz = F.lit(seen.isoformat(sep=" ")).cast("timestamp_ntz")
+            watermark = F.timestamp_add("SECOND", F.lit(-lateness_sec), seen_ntz)
             late = F.col("__hour_end") <= watermark
         else:
             late = F.lit(False)
@@ -175,9 +181,7 @@ def quarantine_stream(
             tagged.where(F.col("reason").isNotNull()).select(
                 *SHOP_EVENTS_SCHEMA.fieldNames(), "reason"
             ).write.mode("overwrite").parquet(_batch_path(f"{root}/quarantine", batch_id))
-            tagged.where(F.col("reason").isNull()).groupBy(
-                F.date_trunc("hour", F.col("__ts")).cast("timestamp_ntz").alias("hour_start"), "country"
-            ).agg(F.count(F.lit(1)).alias("events")).write.mode("overwrite").parquet(
+            tagged.where(F.col("reason").isNull()).groupBy(hour_start(F.col("__ts")).alias("hour_start"), "country").agg(F.count(F.lit(1)).alias("events")).write.mode("overwrite").parquet(
                 _batch_path(f"{root}/counts", batch_id)
             )
             batch_max = tagged.agg(F.max("__ts")).first()[0]
