@@ -59,3 +59,16 @@ def parse_price(text: Column | str) -> Column:
     d = t.try_cast("double")
     finite = ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
     return F.when(t.rlike(DECIMAL_TEXT) & finite, d)
+
+
+def epoch_micros(ntz: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-free timestamp, without any time zone.
+
+    Spark's own timestamp difference converts zone-free values through the
+    session time zone, which shifts times in daylight-saving gaps and overlaps;
+    this builds the count from the calendar fields instead.
+    """
+    t = _col(ntz)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    whole = days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return whole * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.money import sum_cents
-from shoplens.functions.parse import strict_timestamp
+from shoplens.functions.parse import epoch_micros, strict_timestamp
 
 # Documented domains of the event log.
 EVENT_TYPES = ["view", "click", "add_to_cart", "purchase"]
@@ -62,8 +62,13 @@ def price_outliers(events: DataFrame) -> DataFrame:
 
 
 def late_arrivals(events: DataFrame, late_after_sec: int = 3600) -> DataFrame:
-    """Per arrival day: rows, rows with a valid event time, late rows, longest delay."""
-    delay = F.expr("timestampdiff(SECOND, __ts, received_at)")
+    """Per arrival day: rows, rows with a valid event time, late rows, longest delay.
+
+    The delay is in whole seconds, fraction dropped toward zero, counted on the
+    zone-free clock so daylight-saving changes of the session zone play no part.
+    """
+    delay = (epoch_micros("received_at") - epoch_micros("__ts")) / 1_000_000
+    delay = F.when(delay >= 0, F.floor(delay)).otherwise(F.ceil(delay)).cast("bigint")
     return (
         events.select("received_at", strict_timestamp("event_time").alias("__ts"))
         .select(F.to_date("received_at").alias("arrival_date"), delay.alias("delay"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.money import cents, money
-from shoplens.functions.parse import strict_timestamp
+from shoplens.functions.parse import epoch_micros, strict_timestamp
 from shoplens.operators.quality import CONTENT_COLUMNS
 from shoplens.sinks.files import list_names
 from shoplens.sources.tables import SHOP_EVENTS_SCHEMA
@@ -51,7 +51,7 @@ def instant(ntz: Column) -> Column:
     Watermarks need TIMESTAMP; mapping through epoch microseconds keeps hour
     boundaries independent of the session time zone.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ntz))
+    return F.timestamp_micros(epoch_micros(ntz))
 
 
 def wall_clock(ts: Column) -> Column:
