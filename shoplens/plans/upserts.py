@@ -45,7 +45,7 @@ def _pending(table: VersionedTable, batch: DataFrame, dates: list[str] | None) -
 
 
 def _event_month() -> Column:
-    return F.date_format("event_date", "yyyy-MM")
+    return F.substring(F.col("event_date").cast("string"), 1, 7)
 
 
 def _null_safe_on(keys: list[str], left: str, right: str) -> Column:
