@@ -97,6 +97,10 @@ def event_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.event_quality_report(tables.shop_events(spark, root))
 
 
+def category_key_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.category_key_variants(tables.shop_events(spark, root))
+
+
 def price_outliers(spark: SparkSession, root: str) -> DataFrame:
     return quality.price_outliers(tables.shop_events(spark, root))
 

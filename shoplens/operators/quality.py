@@ -6,7 +6,7 @@ that Catalyst pushes into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.money import sum_cents
@@ -53,6 +53,35 @@ def event_quality_report(events: DataFrame) -> DataFrame:
     ).select("column_name", "row_count", "nulls", "invalid")
 
 
+def folded_category(category: Column | str) -> Column:
+    """Category text with surrounding white space removed and letters lower-cased."""
+    c = F.col(category) if isinstance(category, str) else category
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+
+
+def category_key_variants(events: DataFrame) -> DataFrame:
+    """Stored category spellings that fold to the same trimmed, lower-case key.
+
+    One row per folded key and stored spelling, for keys with two or more
+    spellings: the spelling's events, the key's events and its spelling count.
+    Two aggregates over the events (per spelling, then per key over spellings)
+    and no collected lists, so a key with many spellings costs nothing extra.
+    """
+    per_spelling = (
+        events.where(F.col("category").isNotNull())
+        .groupBy("category")
+        .agg(F.count(F.lit(1)).alias("events"))
+        .withColumn("folded_key", folded_category("category"))
+    )
+    per_key = per_spelling.groupBy("folded_key").agg(
+        F.sum("events").alias("key_events"), F.count(F.lit(1)).alias("spellings")
+    )
+    return (
+        per_spelling.join(per_key.where(F.col("spellings") >= 2), "folded_key")
+        .select("folded_key", "category", "events", "key_events", "spellings")
+    )
+
+
 def price_outliers(events: DataFrame) -> DataFrame:
     """Every stored row whose price is outside the catalog range (repeats kept)."""
     p = F.col("price")
@@ -166,6 +195,15 @@ UNION ALL SELECT 'event_time', count(*), count(*) - count(event_time),
                                                          OR ts > TIMESTAMP '2024-12-31 00:00:00')) FROM t
 """
 
+CATEGORY_KEY_VARIANTS_SQL = """
+WITH s AS (SELECT category, count(*) AS events,
+                  lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS folded_key
+           FROM shop_events WHERE category IS NOT NULL GROUP BY category),
+k AS (SELECT folded_key, sum(events) AS key_events, count(*) AS spellings FROM s GROUP BY folded_key)
+SELECT s.folded_key, s.category, s.events, CAST(k.key_events AS BIGINT) AS key_events, k.spellings
+FROM s JOIN k USING (folded_key) WHERE k.spellings >= 2
+"""
+
 PRICE_OUTLIERS_SQL = """
 SELECT event_id, received_at, event_type, category, price FROM shop_events
 WHERE price < 0.01 OR price > 1000.00
