@@ -7,6 +7,8 @@ renamed, so a reader never sees half a file.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,18 +19,26 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> str:
-    """Writes one UTF-8 file atomically (temporary name, then rename)."""
+    """Writes one UTF-8 file atomically (temporary name, then rename).
+
+    An existing file is never replaced: if it already holds the same text (a
+    replayed write) nothing is done, otherwise FileExistsError is raised.
+    """
     fs, target = _fs(spark, path)
+    if fs.exists(target):
+        if read_text_file(spark, path) == text:
+            return path
+        raise FileExistsError(path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), "." + target.getName() + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    if not fs.rename(tmp, target):
+        fs.delete(tmp, False)
+        raise FileExistsError(path)
     return path
 
 
