@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import approximate, quality, reconcile, runs, snapshots, summaries
-from shoplens.plans import comparison_job, dedup_table, summary_job, upserts
+from shoplens.plans import comparison_job, dedup_table, landed_ingest, summary_job, upserts
 from shoplens.sinks import files, run_record, sized_csv
 from shoplens.sources import landed_csv, run_records, tables
 from shoplens.storage import fresh_dir
@@ -214,7 +214,9 @@ def csv_typed_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    return landed_csv.bad_lines(tables.event_lines(spark, root))
+    """Bad landed lines, written to a quarantine table next to the typed events and read back."""
+    out = fresh_dir(spark, "landed_ingest")
+    return landed_ingest.ingest_landed_lines(spark, tables.event_lines(spark, root), out).quarantine
 
 
 def csv_file_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -224,7 +226,18 @@ def csv_file_stats(spark: SparkSession, root: str) -> DataFrame:
 # Run records.
 
 def run_record_scan(spark: SparkSession, root: str) -> DataFrame:
-    return run_records.records(tables.run_files(spark, root))
+    """Typed run records, stored with the set-aside non-record files beside them; records read back."""
+    out = fresh_dir(spark, "run_record_scan")
+    parsed_path = f"{out}/parsed"
+    files.overwrite_parquet(run_records.parsed_files(tables.run_files(spark, root)), parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    files.overwrite_parquet(
+        parsed.where(~F.col("is_record")).select("path", "body", run_records.rejection_reason().alias("reason")),
+        f"{out}/rejected",
+    )
+    records = parsed.where("is_record").drop("is_record", "body")
+    files.overwrite_parquet(records, f"{out}/records")
+    return spark.read.parquet(f"{out}/records")
 
 
 def run_record_unnest(spark: SparkSession, root: str) -> DataFrame:

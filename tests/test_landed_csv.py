@@ -137,3 +137,16 @@ def test_odd_rows_built_here(spark):
     stats = landed_csv.file_stats(df).collect()[0]
     assert (stats.lines, stats.header_lines, stats.blank_lines, stats.data_lines, stats.bad_lines) == (8, 2, 1, 5, 4)
     assert stats.first_header is True
+
+
+def test_ingest_writes_events_and_quarantine(spark, folder):
+    import tempfile
+
+    from shoplens.plans.landed_ingest import ingest_landed_lines
+    from shoplens.sources import tables
+
+    lines_df = tables.event_lines(spark, folder)
+    out = ingest_landed_lines(spark, lines_df, tempfile.mkdtemp(prefix="shoplens-ingest-"))
+    assert out.events.count() == landed_csv.typed_events(lines_df).count()
+    assert out.quarantine.count() == landed_csv.bad_lines(lines_df).count() > 0
+    assert out.quarantine.join(out.events, ["file_name", "line_no"], "left_anti").count() == 0
