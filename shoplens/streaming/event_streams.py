@@ -15,6 +15,7 @@ from shoplens.functions.money import cents, money
 from shoplens.functions.parse import epoch_micros, strict_timestamp
 from shoplens.operators.quality import CONTENT_COLUMNS
 from shoplens.sinks.files import list_names
+from shoplens.sinks.versioned import VersionedTable
 from shoplens.sources.tables import SHOP_EVENTS_SCHEMA
 
 
@@ -65,7 +66,8 @@ def country_summary_stream(events: DataFrame, partials_dir: str, checkpoint: str
     """Keeps per-batch (country, user_id) pre-aggregates, from which the summary is exact.
 
     Each micro-batch reduces its rows to one row per (country, user_id) before
-    writing, so stored partials grow with distinct pairs, not with events.
+    writing, so stored partials grow with distinct pairs, not with events;
+    :func:`compact_country_partials` folds them so reads stay bounded.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -79,11 +81,58 @@ def country_summary_stream(events: DataFrame, partials_dir: str, checkpoint: str
     run_to_end(events.writeStream.foreachBatch(write_batch), checkpoint)
 
 
-def read_country_summary(spark: SparkSession, partials_dir: str) -> DataFrame:
-    """The exact country summary over every partial written so far."""
+def _partial_batches(spark: SparkSession, partials_dir: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in list_names(spark, partials_dir) if n.startswith("batch_id="))
+
+
+def compact_country_partials(spark: SparkSession, partials_dir: str, compacted_dir: str) -> int | None:
+    """Folds all written partials into one (country, user_id) table version; returns its last batch id.
+
+    The version number is the last batch folded in, so reading uses that
+    version plus only the partials written after it. Partials are left in
+    place for the retention policy; a stopped compaction leaves no version.
+    """
+    batches = _partial_batches(spark, partials_dir)
+    if not batches:
+        return None
+    table = VersionedTable(spark, compacted_dir)
+    done = table.latest_version()
+    through = batches[-1]
+    if done is not None and done >= through:
+        return done
+    rows = _partials_after(spark, partials_dir, done, through)
+    if done is not None:
+        rows = rows.unionByName(table.read(version=done))
+    folded = rows.groupBy("country", "user_id").agg(
+        F.sum("events").alias("events"), F.sum("rev").alias("rev"), F.sum("priced").alias("priced")
+    )
+    table.commit({"data": folded}, [str(through)], through)
+    return through
+
+
+def _partials_after(spark: SparkSession, partials_dir: str, after: int | None, through: int | None = None) -> DataFrame:
     p = spark.read.parquet(partials_dir)
+    if after is not None:
+        p = p.where(F.col("batch_id") > after)
+    if through is not None:
+        p = p.where(F.col("batch_id") <= through)
+    return p.select("country", "user_id", "events", "rev", "priced")
+
+
+def read_country_summary(spark: SparkSession, partials_dir: str, compacted_dir: str | None = None) -> DataFrame:
+    """The exact country summary: the latest compacted table plus every later partial."""
+    rows = None
+    if compacted_dir is not None and list_names(spark, compacted_dir):
+        table = VersionedTable(spark, compacted_dir)
+        done = table.latest_version()
+        if done is not None:
+            rows = table.read(version=done)
+            if any(b > done for b in _partial_batches(spark, partials_dir)):
+                rows = rows.unionByName(_partials_after(spark, partials_dir, done))
+    if rows is None:
+        rows = _partials_after(spark, partials_dir, None)
     rev = money(F.sum("rev"))
-    return p.groupBy("country").agg(
+    return rows.groupBy("country").agg(
         F.sum("events").alias("events"),
         F.count_distinct("user_id").alias("unique_users"),
         rev.alias("revenue"),

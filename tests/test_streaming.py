@@ -39,12 +39,18 @@ def test_country_summary_and_dedup_survive_restart(spark, data_dir):
     stream = event_streams.read_event_stream(spark, f"{land}/*", files_per_batch=1)
     event_streams.country_summary_stream(stream, f"{work}/partials", f"{work}/ck_summary")
     event_streams.first_arrival_stream(stream, f"{work}/first", f"{work}/ck_first")
+    assert event_streams.compact_country_partials(spark, f"{work}/partials", f"{work}/compacted") == 1
     _land_parts(events, land, QUARTERS[2:], first=2)
     stream = event_streams.read_event_stream(spark, f"{land}/*", files_per_batch=1)
     event_streams.country_summary_stream(stream, f"{work}/partials", f"{work}/ck_summary")
     event_streams.first_arrival_stream(stream, f"{work}/first", f"{work}/ck_first")
     event_streams.country_summary_stream(stream, f"{work}/partials", f"{work}/ck_summary")
     assert_same_rows(event_streams.read_country_summary(spark, f"{work}/partials"), root, summaries.COUNTRY_SUMMARY_SQL)
+    summary = event_streams.read_country_summary(spark, f"{work}/partials", f"{work}/compacted")
+    assert_same_rows(summary, root, summaries.COUNTRY_SUMMARY_SQL)
+    assert event_streams.compact_country_partials(spark, f"{work}/partials", f"{work}/compacted") == 3
+    summary = event_streams.read_country_summary(spark, f"{work}/partials", f"{work}/compacted")
+    assert_same_rows(summary, root, summaries.COUNTRY_SUMMARY_SQL)
     first = spark.read.parquet(f"{work}/first").drop("batch_id")
     assert_same_rows(first, root, quality.EVENT_DEDUP_SQL)
 
