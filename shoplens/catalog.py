@@ -24,192 +24,237 @@ from shoplens.storage import fresh_dir
 # Event log summaries.
 
 def total_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row with the count of every stored row; 0 on an empty table."""
     return summaries.total_rows(tables.shop_events(spark, root))
 
 
 def country_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per exact country text: events, distinct users, revenue, mean price."""
     return summaries.country_summary(tables.shop_events(spark, root))
 
 
 def category_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per exact category text: events, distinct users, revenue."""
     return summaries.category_summary(tables.shop_events(spark, root))
 
 
 def summary_preview(spark: SparkSession, root: str) -> DataFrame:
+    """First n country groups in ascending code-point order, NULL first, ranked."""
     return summaries.summary_preview(tables.shop_events(spark, root))
 
 
 def event_type_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per exact event_type: events, distinct users, distinct products, revenue."""
     return summaries.event_type_summary(tables.shop_events(spark, root))
 
 
 def country_category_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Country x category, country, category and total summaries from one scan."""
     return summaries.country_category_sets(tables.shop_events(spark, root))
 
 
 def product_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per product (NULL a key): events, purchases, distinct users, revenues."""
     return summaries.product_summary(tables.shop_events(spark, root))
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The n products with the highest purchase revenue, ties by product id."""
     return summaries.top_products_by_revenue(tables.shop_events(spark, root))
 
 
 def purchase_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, over purchase rows only: purchases, buyers, revenue, mean order."""
     return summaries.purchase_revenue_by_country(tables.shop_events(spark, root))
 
 
 def normalized_country_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Country summary after folding spelling variants ('us', ' US') together."""
     return summaries.normalized_country_summary(tables.shop_events(spark, root))
 
 
 def daily_country_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day (from a strictly valid event_time, else NULL) and country."""
     return summaries.daily_country_summary(tables.shop_events(spark, root))
 
 
 def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and category: events, revenue, and the month's share of the category."""
     return summaries.monthly_category_revenue(tables.shop_events(spark, root))
 
 
 def user_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: events, purchases, spend, distinct products and countries, first and last time."""
     return summaries.user_activity(tables.shop_events(spark, root))
 
 
 def hot_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users holding at least min_share of all rows (NULL users count in the total)."""
     return summaries.hot_users(tables.shop_events(spark, root))
 
 
 def conversion_funnel_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per country: views, clicks, cart adds, purchases and purchases per view."""
     return summaries.conversion_funnel_by_country(tables.shop_events(spark, root))
 
 
 def category_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: distinct viewers, buyers, users who did both, and their share."""
     return summaries.category_conversion(tables.shop_events(spark, root))
 
 
 def price_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Per category and price band of the given width: priced row count."""
     return summaries.price_histogram(tables.shop_events(spark, root))
 
 
 # Event log quality.
 
 def event_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per column: how many values are NULL and how many fall outside the domain."""
     return quality.event_quality_report(tables.shop_events(spark, root))
 
 
 def category_key_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Stored category spellings that fold to the same trimmed, lower-case key."""
     return quality.category_key_variants(tables.shop_events(spark, root))
 
 
 def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored row whose price is outside the catalog range (repeats kept)."""
     return quality.price_outliers(tables.shop_events(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day: rows, rows with a valid event time, late rows, longest delay."""
     return quality.late_arrivals(tables.shop_events(spark, root))
 
 
 def summary_invariants_check(spark: SparkSession, root: str) -> DataFrame:
+    """Four consistency checks between the country summary, the category summary and the row count."""
     return quality.summary_invariants_check(tables.shop_events(spark, root))
 
 
 def event_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids delivered with two or more different contents (arrival time ignored)."""
     return quality.event_id_conflicts(tables.shop_events(spark, root))
 
 
 # Approximate summaries.
 
 def approx_unique_users_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per country: exact events and a HyperLogLog estimate of distinct users."""
     return approximate.approx_unique_users_by_country(tables.shop_events(spark, root))
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day (NULL for invalid event times): exact events, estimated distinct users."""
     return approximate.approx_daily_active_users(tables.shop_events(spark, root))
 
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: priced rows and approximate 50th, 90th and 99th percentile of price."""
     return approximate.approx_price_quantiles(tables.shop_events(spark, root))
 
 
 def approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products drawing at least ``share`` of all rows, with counts within ``error`` x rows."""
     return approximate.approx_heavy_products(tables.shop_events(spark, root))
 
 
 def sample_events(spark: SparkSession, root: str) -> DataFrame:
+    """Bernoulli sample: each stored row kept independently with probability ``fraction``."""
     return approximate.sample_events(tables.shop_events(spark, root))
 
 
 # Run log.
 
 def mode_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Every run with its master URL and the derived execution mode."""
     return runs.mode_labels(tables.run_log(spark, root))
 
 
 def latest_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The newest run of every workload and mode; runs without a master are ignored."""
     return runs.latest_runs(tables.run_log(spark, root))
 
 
 def run_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Newest run per mode, numbered per workload: local, cluster, yarn, then others by name."""
     return runs.run_listing(tables.run_log(spark, root))
 
 
 def run_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Per workload: newest local run (baseline) and newest cluster run, else newest yarn run."""
     return runs.run_pairs(tables.run_log(spark, root))
 
 
 def timing_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per paired workload: both times, their ratio, percent saved and the faster side."""
     return runs.timing_metrics(tables.run_log(spark, root))
 
 
 def display_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The paired runs' times, row counts, ratio and saving as report texts."""
     return runs.display_columns(tables.run_log(spark, root))
 
 
 def run_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read per second for every run, with its mode (NULL when not computable)."""
     return runs.run_throughput(tables.run_log(spark, root))
 
 
 def run_seq_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Workload and run_seq values claimed by two or more runs, with their sorted run ids."""
     return runs.run_seq_conflicts(tables.run_log(spark, root))
 
 
 def run_settings_table(spark: SparkSession, root: str) -> DataFrame:
+    """One row per run and element of its settings list, 1-based position kept."""
     return runs.run_settings_table(tables.run_log(spark, root))
 
 
 def settings_diff_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Per paired workload, the setting keys whose baseline and candidate values differ."""
     return runs.settings_diff_pairs(tables.run_log(spark, root))
 
 
 def wall_clock_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per mode, the least-squares line wall_clock_sec = intercept + slope x total_rows."""
     return runs.wall_clock_model(tables.run_log(spark, root))
 
 
 # Stored summaries of logged runs.
 
 def latest_workload_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per workload, the stored summary rows of its newest run that has any."""
     return reconcile.latest_workload_summary(tables.run_log(spark, root), tables.summary_rows(spark, root))
 
 
 def run_pair_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Per workload, the stored summaries of its baseline and candidate runs, key by key."""
     return reconcile.run_pair_reconcile(tables.run_log(spark, root), tables.summary_rows(spark, root))
 
 
 def run_drift_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Each summarized run against the previous summarized run of its workload, verdict counts."""
     return reconcile.run_drift_reconcile(tables.run_log(spark, root), tables.summary_rows(spark, root))
 
 
 def summary_rows_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: stored rows, exact repeats, conflicting keys, and per-dimension event totals."""
     return reconcile.summary_rows_validation(tables.summary_rows(spark, root))
 
 
 def run_rowcount_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Per run with country rows: summed country events against the logged row count."""
     return reconcile.run_rowcount_reconcile(tables.run_log(spark, root), tables.summary_rows(spark, root))
 
 
 # Landed CSV.
 
 def csv_typed_scan(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row per data line: headers and blank lines are skipped."""
     return landed_csv.typed_events(tables.event_lines(spark, root))
 
 
@@ -220,6 +265,7 @@ def csv_bad_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_file_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per file: all, header, blank, data and bad lines, and whether line 1 is a header."""
     return landed_csv.file_stats(tables.event_lines(spark, root))
 
 
@@ -241,6 +287,7 @@ def run_record_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_record_unnest(spark: SparkSession, root: str) -> DataFrame:
+    """One row per record, dimension and key; a key repeated in one array keeps its last element."""
     return run_records.unnest(run_records.records(tables.run_files(spark, root)))
 
 
@@ -255,6 +302,7 @@ def rejected_run_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Key-by-key comparison of each workload's newest local and cluster (else yarn) records."""
     return snapshots.snapshot_reconcile(run_records.records(tables.run_files(spark, root)))
 
 

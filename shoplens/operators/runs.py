@@ -78,6 +78,7 @@ def run_pairs_detail(run_log: DataFrame) -> DataFrame:
 
 
 def run_pairs(run_log: DataFrame) -> DataFrame:
+    """Baseline and candidate run ids per workload, with the candidate's mode."""
     return run_pairs_detail(run_log).select(
         "workload",
         F.col("baseline.run_id").alias("baseline_run_id"),
