@@ -119,10 +119,23 @@ def _earliest(pieces: list[bytes], ids: np.ndarray, starts: np.ndarray) -> tuple
     return ids[piece[first]], place[first], place[last] + 1
 
 
+def _distinct(table: pa.Table) -> pa.Table:
+    """One row (anchor, piece, id, start) for each piece of an anchor: where it stands first."""
+    ids, starts = table["id"].to_numpy(), table["start"].to_numpy()
+    order = np.lexsort((starts, ids))
+    place = np.empty(len(order), dtype=np.int64)
+    place[order] = np.arange(len(order))
+    grouped = table.select(["anchor", "piece"]).append_column("place", pa.array(place))
+    least = grouped.group_by(["anchor", "piece"], use_threads=False).aggregate([("place", "min")])
+    rows = order[least["place_min"].to_numpy()]
+    return pa.table({"anchor": least["anchor"], "piece": least["piece"], "id": ids[rows], "start": starts[rows]})
+
+
 def _sorted_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Takes distinct pieces ordered by anchor; gives the starts whose strings stand nowhere earlier."""
+    """Takes pieces ordered by anchor; gives the starts whose strings stand nowhere earlier."""
 
     def done(table: pa.Table) -> pa.RecordBatch:
+        table = _distinct(table)
         anchor, ids, starts = (table[c].to_numpy() for c in ("anchor", "id", "start"))
         several = np.unique(anchor, return_inverse=True, return_counts=True)
         many = several[2][several[1]] > 1
@@ -209,6 +222,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = spark.sparkContext.broadcast(filled)
 
     def repeated_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
             flat, offsets = wordhash.text_bytes(batch.column(1))
@@ -219,16 +233,17 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 raw = part.tobytes()
                 pieces = [raw[x : y + LENGTH - 1] for x, y in zip(begin[chosen], end[chosen], strict=True)]
                 columns = [anchor[chosen].view(np.int64), ids[a:b][text[chosen]], begin[chosen] - inner[text[chosen]]]
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, columns), pa.array(pieces, pa.binary())], names=["anchor", "id", "start", "piece"]
-                )
-
-    place = F.col("id").cast("decimal(38,0)") * F.lit(1 << PLACE_BITS) + F.col("start")
-    found = rows.mapInArrow(repeated_pieces, "anchor long, id long, start long, piece binary")
-    earliest = found.groupBy("anchor", "piece").agg(F.min(place.cast("decimal(38,0)")).alias("place"))
-    own = F.floor(F.col("place") / F.lit(1 << PLACE_BITS)).cast("long")
-    distinct = earliest.select("anchor", own.alias("id"), F.pmod("place", F.lit(1 << PLACE_BITS)).cast("long").alias("start"), "piece")
-    stays = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_shard, "id long, first long, end long")
+                table = pa.table([*map(pa.array, columns), pa.array(pieces, pa.binary())], ["anchor", "id", "start", "piece"])
+                held.append(table)
+                size += table.nbytes
+                if size > SHARD_BYTES:
+                    yield from _distinct(pa.concat_tables(held)).to_batches()
+                    held, size = [], 0
+        if held:
+            yield from _distinct(pa.concat_tables(held)).to_batches()
+
+    found = rows.mapInArrow(repeated_pieces, "anchor long, piece binary, id long, start long")
+    stays = found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_shard, "id long, first long, end long")
     stored = fresh_dir(spark, "repeated-passages")
     stays.groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("kept")).write.parquet(stored)
 
