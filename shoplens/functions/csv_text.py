@@ -15,7 +15,8 @@ HEADER = "id,user_id,event_type,product_id,category,price,country,event_time"
 # Field names bound by position.
 FIELDS = ["id", "user_id", "event_type", "product_id", "category", "price", "country", "event_time"]
 # One field: a quoted field with doubled inner quotes, or any run of non-commas.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep the stack flat however long a field is.
+FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 BOM = "\ufeff"
 
 

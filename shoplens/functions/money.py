@@ -46,7 +46,7 @@ def exact_mean(price: Column | str) -> Column:
 
 
 def within_cent(left: Column | str, right: Column | str) -> Column:
-    """True when both amounts are NULL or their written values differ by under 0.01."""
+    """True when both amounts are NULL or equal, or their written values differ by under 0.01."""
     lv, rv = _col(left), _col(right)
     diff = F.abs(lv.try_cast(COMPARE_TYPE) - rv.try_cast(COMPARE_TYPE))
-    return (lv.isNull() & rv.isNull()) | F.coalesce(diff < F.lit(0.01).cast(COMPARE_TYPE), F.lit(False))
+    return lv.eqNullSafe(rv) | F.coalesce(diff < F.lit(0.01).cast(COMPARE_TYPE), F.lit(False))

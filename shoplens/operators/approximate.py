@@ -93,7 +93,8 @@ def approx_heavy_products(events: DataFrame, share: float = 0.005, error: float
 def sample_events(events: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: each stored row kept independently with probability ``fraction``.
 
-    Spark seeds one generator per input partition from ``seed`` and the
-    partition index, so the same input files and seed give the same sample.
+    A row's draw is a hash of the seed, its file's name and its place in the
+    file, so the sample doesn't depend on how Spark splits the files.
     """
-    return events.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 30))
+    return events.where(draw < fraction * (1 << 30))

@@ -10,6 +10,8 @@ exact text: case, spaces and Unicode form separate keys, NULL is its own key.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -230,8 +232,8 @@ def hot_users(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     total = events.select(F.count(F.lit(1))).scalar()
     per_user = events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(events_count())
-    inverse = round(1 / min_share)
-    return per_user.where(F.col("events") * inverse >= total).select(
+    least = F.lit(Decimal(str(min_share))) * total  # exact, so a user right at the share counts
+    return per_user.where(F.col("events") >= least).select(
         "user_id", "events", (F.col("events") / total).alias("share")
     )
 

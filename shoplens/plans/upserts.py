@@ -1,10 +1,11 @@
 """Incremental summary tables merged batch by batch, by arrival date.
 
-Both tables live in a :class:`VersionedTable`. A merge takes the rows of the
-arrival dates not yet absorbed, folds them into the stored state with one
-keyed full outer join, and commits a new version whose manifest lists the
-absorbed dates. Rerunning a batch therefore leaves the table unchanged, and
-the final table does not depend on the order of the batches.
+Both tables live in a :class:`VersionedTable`. A merge folds a batch of rows
+into the stored state with one keyed full outer join, and commits a new version
+whose manifest lists the absorbed batches. A batch is known by the id that the
+caller gives it, or else by its rows. Repeating a batch therefore leaves the
+table unchanged, a date may arrive in any number of batches, and the final table
+does not depend on their order.
 
 Distinct users are not additive, so the per-day summary also keeps the
 distinct (event_date, country, user_id) members. They are stored append-only:
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.money import cents, money
 from shoplens.functions.parse import strict_date
 from shoplens.sinks.versioned import VersionedTable
+from shoplens.storage import fresh_dir
 
 DAY_KEYS = ["event_date", "country"]
 
@@ -30,18 +32,11 @@ def _arrival_date() -> Column:
     return F.to_date("received_at").cast("string")
 
 
-def _pending(table: VersionedTable, batch: DataFrame, dates: list[str] | None) -> tuple[DataFrame, list[str], list[str]]:
-    """Rows of the batch whose arrival dates are not yet absorbed, those dates, and all absorbed dates.
-
-    ``dates`` are the batch's arrival dates when the caller knows them;
-    otherwise the distinct dates (one per day) are read from the batch.
-    """
-    applied = table.applied()
-    if dates is None:
-        dates = [r[0] for r in batch.select(_arrival_date()).distinct().collect() if r[0] is not None]
-    new_dates = sorted(set(dates) - set(applied))
-    rows = batch.where(_arrival_date().isin(new_dates)) if new_dates else None
-    return rows, new_dates, applied
+def _batch_id(batch: DataFrame) -> str:
+    """Names a batch by its rows: their number and the sum of their hashes, whatever their order."""
+    total = F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))
+    rows, hashed = batch.agg(F.count(F.lit(1)), total).first()
+    return f"{rows}:{hashed}"
 
 
 def _event_month() -> Column:
@@ -60,11 +55,11 @@ def _add(a: Column, b: Column) -> Column:
     return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
 
 
-def merge_daily_summary(spark: SparkSession, root: str, batch: DataFrame, dates: list[str] | None = None) -> bool:
-    """Merges event rows into the per-day, per-country summary. Returns False if nothing was new."""
+def merge_daily_summary(spark: SparkSession, root: str, rows: DataFrame, batch_id: str | None = None) -> bool:
+    """Merges event rows into the per-day, per-country summary. Returns False if the batch is in it already."""
     table = VersionedTable(spark, root)
-    rows, new_dates, applied = _pending(table, batch, dates)
-    if rows is None:
+    applied, batch_id = table.applied(), batch_id or _batch_id(rows)
+    if batch_id in applied:
         return False
     rows = rows.withColumn("event_date", strict_date("event_time"))
     delta = rows.groupBy(*DAY_KEYS).agg(
@@ -102,7 +97,7 @@ def merge_daily_summary(spark: SparkSession, root: str, batch: DataFrame, dates:
             (F.coalesce(F.col("s.unique_users"), F.lit(0)) + F.coalesce(F.col("d.new_users"), F.lit(0))).alias("unique_users"),
             _add(F.col("s.rev"), F.col("d.rev")).alias("rev"),
         )
-        table.commit({"summary": merged}, applied + new_dates, next_version)
+        table.commit({"summary": merged}, [*applied, batch_id], next_version)
     finally:
         new_members.unpersist()
     return True
@@ -115,11 +110,11 @@ def read_daily_summary(spark: SparkSession, root: str) -> DataFrame | None:
     return s.select(*DAY_KEYS, "events", "unique_users", money("rev").alias("revenue"))
 
 
-def merge_user_activity(spark: SparkSession, root: str, batch: DataFrame, dates: list[str] | None = None) -> bool:
-    """Merges event rows into the per-user activity table. Returns False if nothing was new."""
+def merge_user_activity(spark: SparkSession, root: str, rows: DataFrame, batch_id: str | None = None) -> bool:
+    """Merges event rows into the per-user activity table. Returns False if the batch is in it already."""
     table = VersionedTable(spark, root)
-    rows, new_dates, applied = _pending(table, batch, dates)
-    if rows is None:
+    applied, batch_id = table.applied(), batch_id or _batch_id(rows)
+    if batch_id in applied:
         return False
     is_purchase = F.col("event_type") == "purchase"
     delta = (
@@ -148,7 +143,7 @@ def merge_user_activity(spark: SparkSession, root: str, batch: DataFrame, dates:
             F.greatest(c("s.last_seen"), d("d.last_seen")).alias("last_seen"),
         )
     next_version = 0 if version is None else version + 1
-    table.commit({"data": merged}, applied + new_dates, next_version)
+    table.commit({"data": merged}, [*applied, batch_id], next_version)
     return True
 
 
@@ -168,10 +163,17 @@ def arrival_batches(events: DataFrame, dates_per_batch: int) -> list[list[str]]:
     return [dates[i : i + dates_per_batch] for i in range(0, len(dates), dates_per_batch)]
 
 
-def merge_in_batches(spark: SparkSession, root: str, events: DataFrame, merge, dates_per_batch: int = 31) -> None:
-    """Feeds the events to ``merge`` batch by batch, in arrival-date order."""
-    for dates in arrival_batches(events, dates_per_batch):
-        merge(spark, root, events.where(_arrival_date().isin(dates)), dates)
+def merge_in_batches(spark: SparkSession, root: str, events: DataFrame, merge, days_per_batch: int = 31) -> None:
+    """Feeds the events to ``merge`` batch by batch, in arrival-date order.
+
+    The events are split by arrival date once, so each merge reads only its own.
+    """
+    day = F.datediff(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
+    split = fresh_dir(spark, "arrivals")
+    events.withColumn("arrival_batch", F.floor(day / days_per_batch)).write.partitionBy("arrival_batch").parquet(split)
+    stored = spark.read.parquet(split)
+    for (number,) in sorted(stored.select("arrival_batch").distinct().collect()):
+        merge(spark, root, stored.where(F.col("arrival_batch") == number).drop("arrival_batch"))
 
 
 DAILY_SUMMARY_UPSERT_SQL = """

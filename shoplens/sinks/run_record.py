@@ -32,7 +32,7 @@ def effective_settings(spark: SparkSession) -> dict[str, str]:
     conf = spark.sparkContext.getConf()
     out = {}
     for key in RECORDED_SETTINGS:
-        value = conf.get(key, None) or spark.conf.get(key, None)
+        value = spark.conf.get(key, None) or conf.get(key, None)  # what was changed in the session counts
         out[key] = value if value is not None else DEFAULT_MARK
     return out
 
@@ -81,11 +81,15 @@ def _plain(value):
 def write_record(spark: SparkSession, record: DataFrame, results_dir: str, epoch: int | None = None) -> str:
     """Stores the one-row record as indented UTF-8 JSON named ``<mode>_<epoch seconds>.json``.
 
-    NULLs are kept. Returns the written path.
+    NULLs are kept. If another run has taken the second, the next free one is
+    used. Returns the written path.
     """
     row = record.first()
     doc = _plain(row)
-    name = f"{doc['mode']}_{int(epoch if epoch is not None else time.time())}.json"
-    path = f"{results_dir.rstrip('/')}/{name}"
-    write_text_file(spark, path, json.dumps(doc, indent=2, ensure_ascii=False) + "\n")
-    return path
+    text = json.dumps(doc, indent=2, ensure_ascii=False) + "\n"
+    second = int(epoch if epoch is not None else time.time())
+    while True:
+        try:
+            return write_text_file(spark, f"{results_dir.rstrip('/')}/{doc['mode']}_{second}.json", text)
+        except FileExistsError:
+            second += 1

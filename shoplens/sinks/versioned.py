@@ -45,7 +45,12 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.root}/v={v}/{part}")
 
     def commit(self, parts: dict[str, DataFrame], applied: list[str], version: int) -> None:
-        """Writes every part of the new state, then the manifest that makes it visible."""
+        """Writes every part of the new state, then the manifest that makes it visible.
+
+        A version that is visible already is left as it is, so a replay can't disturb its readers.
+        """
+        if read_text_file(self.spark, f"{self.root}/v={version}.json") is not None:
+            return
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(f"{self.root}/v={version}/{name}")
         write_text_file(self.spark, f"{self.root}/v={version}.json", json.dumps({"applied": sorted(applied)}))

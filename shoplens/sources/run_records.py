@@ -104,8 +104,9 @@ def rejected_files(files: DataFrame) -> DataFrame:
 
 
 def record_workload(records_df: DataFrame) -> Column:
-    """The record's 'workload' field, else the second '/'-separated segment of its path."""
-    return F.coalesce(F.col("workload"), F.split(F.col("path"), "/").getItem(1))
+    """The record's 'workload' field, else the name of the folder it is in, empty for none."""
+    parts = F.split(F.col("path"), "/")
+    return F.coalesce(F.col("workload"), F.get(parts, F.size(parts) - 2), F.lit(""))
 
 
 def read_record_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +117,7 @@ def read_record_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     base = folder.rstrip("/")
     raw = spark.read.text(base, wholetext=True, recursiveFileLookup=True)
-    full = F.col("_metadata.file_path")
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     rel = F.regexp_replace(full, r"^.*?" + _regex_escape(base.split("://")[-1]) + "/", "")
     return raw.select(rel.alias("path"), F.col("value").alias("body"))
 

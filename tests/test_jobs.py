@@ -10,9 +10,10 @@ import tempfile
 import duckdb
 from pyspark.sql import functions as F
 
+from shoplens.functions import csv_text
 from shoplens.operators import summaries
 from shoplens.plans import comparison_job, summary_job, upserts
-from shoplens.sinks import sized_csv
+from shoplens.sinks import run_record, sized_csv
 from shoplens.sources import run_records, synthetic, tables
 from shoplens.sources.landed_csv import read_event_csv
 
@@ -149,3 +150,38 @@ def test_generated_csv_round_trip(spark):
     ev.write.options(**sized_csv.CSV_OPTIONS).csv(f"{work}/gen")
     back = read_event_csv(spark, f"{work}/gen").drop("file_name")
     assert back.exceptAll(ev).count() == 0 and ev.exceptAll(back).count() == 0
+
+
+def test_a_day_merged_in_two_halves_counts_fully(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    events = tables.shop_events(spark, root).where("received_at < '2024-02-01'")
+    halves = [events.where("event_id % 2 = 0"), events.where("event_id % 2 <> 0")]
+    for merge, read in (
+        (upserts.merge_daily_summary, upserts.read_daily_summary),
+        (upserts.merge_user_activity, upserts.read_user_activity),
+    ):
+        out, whole = tempfile.mkdtemp(prefix="halves-"), tempfile.mkdtemp(prefix="whole-")
+        assert [merge(spark, out, h) for h in [*halves, *halves]] == [True, True, False, False]
+        merge(spark, whole, events)
+        assert sorted(map(str, read(spark, out).collect())) == sorted(map(str, read(spark, whole).collect()))
+
+
+def test_csv_export_keeps_every_value(spark, data_dir):
+    events = tables.shop_events(spark, f"{data_dir}/sf0.001")
+    out = tempfile.mkdtemp(prefix="csv-")
+    sized_csv.write_sized_csv(events, f"{out}/all", 1 << 40, 100)
+    back = spark.read.schema(events.schema).options(**sized_csv.CSV_OPTIONS).csv(f"{out}/all")
+    assert back.exceptAll(events).isEmpty() and events.exceptAll(back).isEmpty()
+
+
+def test_long_quoted_field(spark):
+    line = spark.createDataFrame([('1,2,"' + 'a""b,' * 20_000 + '",3',)], "line string")
+    fields = line.select(csv_text.raw_fields("line")).first()[0]
+    assert [len(f) for f in fields] == [1, 1, 100_002, 1]
+
+
+def test_two_runs_in_one_second(spark):
+    out = tempfile.mkdtemp(prefix="records-")
+    rows = [spark.createDataFrame([("local", n)], "mode string, total_rows long") for n in (1, 2)]
+    paths = [run_record.write_record(spark, row, out, epoch=100) for row in rows]
+    assert [p.rsplit("/", 1)[1] for p in paths] == ["local_100.json", "local_101.json"]
