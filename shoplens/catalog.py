@@ -14,8 +14,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import approximate, quality, reconcile, runs, snapshots, summaries
-from shoplens.plans import comparison_job, dedup_table, landed_ingest, summary_job, upserts
+from shoplens.operators import approximate, journeys, quality, reconcile, runs, snapshots, summaries
+from shoplens.plans import comparison_job, dedup_impact, dedup_table, landed_ingest, summary_job, upserts
 from shoplens.sinks import files, run_record, sized_csv
 from shoplens.sources import landed_csv, run_records, tables
 from shoplens.storage import fresh_dir
@@ -108,6 +108,23 @@ def price_histogram(spark: SparkSession, root: str) -> DataFrame:
     return summaries.price_histogram(tables.shop_events(spark, root))
 
 
+# What single users do over time.
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and visit (events at most 30 minutes apart): its span, events, products and purchases."""
+    return journeys.user_sessions(tables.shop_events(spark, root))
+
+
+def purchase_last_view(spark: SparkSession, root: str) -> DataFrame:
+    """Per purchase: the buyer's last view of the product up to then, and the seconds since."""
+    return journeys.purchase_last_view(tables.shop_events(spark, root))
+
+
+def monthly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of first activity and months since: how many of those users are active then."""
+    return journeys.monthly_retention(tables.shop_events(spark, root))
+
+
 # Event log quality.
 
 def event_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -314,24 +331,23 @@ def event_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_store_overwrite(spark: SparkSession, root: str) -> DataFrame:
-    """Country summary written over an existing summary folder, read back."""
+    """Country summary written to a folder, replacing what it holds, and read back."""
     out = fresh_dir(spark, "country_summary_store")
-    events = tables.shop_events(spark, root)
-    files.overwrite_parquet(summaries.country_summary(events.where(F.col("country") == "US")), out)
-    files.overwrite_parquet(summaries.country_summary(events), out)
+    files.overwrite_parquet(summaries.country_summary(tables.shop_events(spark, root)), out)
     return spark.read.parquet(out)
 
 
 def run_record_write(spark: SparkSession, root: str) -> DataFrame:
     """Run record of the event log stored as one indented JSON file, read back."""
+    out = fresh_dir(spark, "run_records")
     start = time.perf_counter()
-    combined = summary_job.combined_summary(tables.shop_events(spark, root))
+    combined = summary_job.combined_summary(tables.shop_events(spark, root)).checkpoint()
     master = spark.sparkContext.master
     record = run_record.pack_record(
         combined, master, tables.table_path(root, "shop_events"), time.perf_counter() - start,
         run_record.effective_settings(spark),
     )
-    path = run_record.write_record(spark, record, fresh_dir(spark, "run_records"))
+    path = run_record.write_record(spark, record, out)
     return spark.read.schema(run_records.RECORD_SCHEMA).option("multiLine", True).json(path)
 
 
@@ -360,6 +376,32 @@ def run_comparison_job(spark: SparkSession, root: str) -> DataFrame:
     return comparison_job.compare_runs(spark, tables.run_files(spark, root), fresh_dir(spark, "run_comparison")).summary
 
 
+def snapshot_comparison_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The comparison job's stored rows per key: both records' paths and measures, and the verdict."""
+    files = tables.run_files(spark, root)
+    return comparison_job.compare_runs(spark, files, fresh_dir(spark, "comparison_rows")).comparison
+
+
+def dedup_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    """Summaries of the event log with and without repeated deliveries, side by side."""
+    return dedup_impact.dedup_impact_job(
+        spark, tables.shop_events(spark, root), tables.table_path(root, "shop_events"),
+        fresh_dir(spark, "dedup_impact"), spark.sparkContext.master,
+    )
+
+
+def mode_comparison_job(spark: SparkSession, root: str) -> DataFrame:
+    """The landed lines summarized once as a local and once as a cluster run, compared as stored."""
+    masters = ("local[*]", "spark://spark-master:7077")
+    compared = comparison_job.compare_modes(
+        spark, tables.event_lines(spark, root), tables.table_path(root, "event_lines"), masters,
+        fresh_dir(spark, "mode_comparison"),
+    ).comparison
+    sides = {"local": "baseline", "cluster": "candidate"}
+    measures = [F.col(f"{side}_{m}").alias(f"{mode}_{m}") for m in ("events", "users", "revenue") for mode, side in sides.items()]
+    return compared.select("dimension", "group_key", *measures, "status")
+
+
 def sized_csv_export(spark: SparkSession, root: str, target_bytes: int = 1 << 20, chunk_rows: int = 1000) -> DataFrame:
     """Event log exported as headered CSV up to a byte target, read back with the event schema."""
     out = fresh_dir(spark, "sized_csv")
@@ -369,7 +411,7 @@ def sized_csv_export(spark: SparkSession, root: str, target_bytes: int = 1 << 20
 
 
 def daily_summary_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Per-day, per-country summary merged batch by batch by arrival date, then one batch rerun."""
+    """Per-day, per-country summary merged batch by batch by arrival date."""
     out = fresh_dir(spark, "daily_summary")
     events = tables.shop_events(spark, root)
     upserts.merge_in_batches(spark, out, events, upserts.merge_daily_summary)

@@ -30,6 +30,11 @@ def count_text(value: Column | str) -> Column:
     return F.format_number(_col(value), 0)
 
 
+def money_text(amount: Column | str) -> Column:
+    """'1,234.50'."""
+    return F.format_number(_col(amount), 2)
+
+
 def ratio_text(ratio: Column | str) -> Column:
     """'1.14x'."""
     return F.concat(plain_number(ratio, 2), F.lit("x"))

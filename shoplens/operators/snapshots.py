@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.display import money_text
 from shoplens.functions.modes import mode_priority
 from shoplens.operators import reconcile as rec
 from shoplens.operators.runs import speedup
@@ -70,10 +71,26 @@ def snapshot_reconcile(records_df: DataFrame) -> DataFrame:
     return rec.reconcile(left, right, ["workload"])
 
 
+def comparison_rows(records_df: DataFrame) -> DataFrame:
+    """The rows of :func:`snapshot_reconcile` with both records' paths and revenues as display text."""
+    pairs = record_pairs(records_df).select(
+        "workload", F.col("baseline.path").alias("baseline_path"), F.col("candidate.path").alias("candidate_path")
+    )
+    return snapshot_reconcile(records_df).join(pairs, "workload").select(
+        "workload", "baseline_path", "candidate_path", "dimension", "group_key",
+        F.col("left_events").alias("baseline_events"), F.col("right_events").alias("candidate_events"),
+        F.col("left_users").alias("baseline_users"), F.col("right_users").alias("candidate_users"),
+        F.col("left_revenue").alias("baseline_revenue"), F.col("right_revenue").alias("candidate_revenue"),
+        money_text("left_revenue").alias("baseline_revenue_text"),
+        money_text("right_revenue").alias("candidate_revenue_text"),
+        "status",
+    )
+
+
 def run_comparison(records_df: DataFrame, compared: DataFrame | None = None) -> DataFrame:
     """Per paired workload: paths, times, ratio, saving, faster side and key verdict counts.
 
-    ``compared`` may pass already computed :func:`snapshot_reconcile` rows.
+    ``compared`` may pass already computed rows per key with their status.
     """
     pairs = record_pairs(records_df)
     if compared is None:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import snapshots
+from shoplens.plans.summary_job import summarize_landed_lines
 from shoplens.sinks.files import overwrite_parquet
 from shoplens.sources import run_records
 
@@ -43,7 +44,7 @@ def compare_runs(spark: SparkSession, files: DataFrame, output_dir: str) -> Comp
         f"{out}/rejected",
     )
     overwrite_parquet(snapshots.record_listing(records), f"{out}/listing")
-    overwrite_parquet(snapshots.snapshot_reconcile(records), f"{out}/comparison")
+    overwrite_parquet(snapshots.comparison_rows(records), f"{out}/comparison")
     overwrite_parquet(snapshots.run_comparison(records, read(f"{out}/comparison")), f"{out}/summary")
     return ComparisonOutputs(
         read(f"{out}/summary"), read(f"{out}/comparison"), read(f"{out}/listing"), read(f"{out}/rejected")
@@ -53,3 +54,16 @@ def compare_runs(spark: SparkSession, files: DataFrame, output_dir: str) -> Comp
 def run_comparison_job(spark: SparkSession, results_dir: str, output_dir: str) -> ComparisonOutputs:
     """Entry point: compare the records stored as files under ``results_dir``."""
     return compare_runs(spark, run_records.read_record_files(spark, results_dir), output_dir)
+
+
+def compare_modes(
+    spark: SparkSession, lines: DataFrame, input_path: str, masters: tuple[str, str], output_dir: str
+) -> ComparisonOutputs:
+    """Runs the summary job over landed lines once per master, then compares the newest stored records.
+
+    The masters, a local and a cluster one, are recorded as given; both runs use this session.
+    """
+    out = output_dir.rstrip("/")
+    for master in masters:
+        summarize_landed_lines(spark, lines, input_path, f"{out}/summaries", f"{out}/results", master)
+    return run_comparison_job(spark, f"{out}/results", f"{out}/comparison")

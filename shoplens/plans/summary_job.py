@@ -9,26 +9,26 @@ from the read to the last Parquet write.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplens.functions.modes import mode_of
 from shoplens.functions.money import cents, money
-from shoplens.sinks.files import overwrite_parquet
+from shoplens.sinks.files import list_names, overwrite_parquet
 from shoplens.sinks.run_record import effective_settings, pack_record, write_record
 from shoplens.sources.landed_csv import read_event_csv, typed_events
-from shoplens.sources.tables import SETTING_TYPE
+from shoplens.sources.tables import RUN_LOG_SCHEMA
 from shoplens.storage import checkpoint_root
 
 COMBINED_COLUMNS = ["dimension", "group_key", "events", "unique_users", "revenue", "avg_price"]
 
 
-def combined_summary(events: DataFrame) -> DataFrame:
-    """Total, per-country and per-category rows from one aggregate over one scan.
+def full_summary(events: DataFrame) -> DataFrame:
+    """Total, per-country and per-category rows, each with all measures, from one aggregate over one scan.
 
     Split on grouping_id(), never on a NULL key: a NULL country is a group of
     its own. The total row exists even for an empty input.
@@ -48,15 +48,15 @@ def combined_summary(events: DataFrame) -> DataFrame:
         dimension.alias("dimension"),
         key.alias("group_key"),
         "events",
-        F.when(gid != 3, F.col("unique_users")).alias("unique_users"),
-        F.when(gid != 3, revenue).alias("revenue"),
+        "unique_users",
+        revenue.alias("revenue"),
         F.when(gid == 1, F.try_divide(revenue, F.col("priced"))).alias("avg_price"),
     )
     zero_total = events.sparkSession.range(1).select(
         F.lit("total").alias("dimension"),
         F.lit(None).cast("string").alias("group_key"),
         F.lit(0).cast("bigint").alias("events"),
-        F.lit(None).cast("bigint").alias("unique_users"),
+        F.lit(0).cast("bigint").alias("unique_users"),
         F.lit(None).cast("double").alias("revenue"),
         F.lit(None).cast("double").alias("avg_price"),
     )
@@ -68,6 +68,20 @@ def combined_summary(events: DataFrame) -> DataFrame:
     )
 
 
+def events_only_total(summary: DataFrame) -> DataFrame:
+    """The summary with a total row that only counts events."""
+    grouped = F.col("dimension") != "total"
+    return summary.select(
+        "dimension", "group_key", "events",
+        *[F.when(grouped, F.col(c)).alias(c) for c in ["unique_users", "revenue", "avg_price"]],
+    )
+
+
+def combined_summary(events: DataFrame) -> DataFrame:
+    """The stored summary: the row count, and per country and category all measures."""
+    return events_only_total(full_summary(events))
+
+
 def split_summaries(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The by_country and by_category tables, sorted by key with NULL first."""
     d = F.col("dimension")
@@ -82,65 +96,77 @@ def split_summaries(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 @dataclass
 class JobResult:
-    combined: DataFrame
+    full: DataFrame
     total_rows: int
     wall_clock_sec: float
     record_path: str | None = None
 
+    @property
+    def combined(self) -> DataFrame:
+        return events_only_total(self.full)
+
 
 def _summarize_and_store(spark: SparkSession, events: DataFrame, output_dir: str) -> tuple[DataFrame, float]:
     checkpoint_root(spark)
     start = time.perf_counter()
-    combined = combined_summary(events).checkpoint(eager=True)
-    by_country, by_category = split_summaries(combined)
+    full = full_summary(events).checkpoint(eager=True)
+    by_country, by_category = split_summaries(full)
     out = output_dir.rstrip("/")
     overwrite_parquet(by_country, f"{out}/by_country")
     overwrite_parquet(by_category, f"{out}/by_category")
-    return combined, time.perf_counter() - start
+    return full, time.perf_counter() - start
 
 
-RUN_ROW_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("master", T.StringType()),
-        T.StructField("mode", T.StringType()),
-        T.StructField("wall_clock_sec", T.DoubleType()),
-        T.StructField("total_rows", T.LongType()),
-        T.StructField("finished_at", T.TimestampNTZType()),
-        T.StructField("input_path", T.StringType()),
-        T.StructField("settings", T.ArrayType(SETTING_TYPE)),
-    ]
-)
+def next_run_seq(spark: SparkSession, run_log_dir: str, workload: str) -> int:
+    """One more than the greatest run_seq that the log holds for the workload, from 1."""
+    if not list_names(spark, run_log_dir):
+        return 1
+    runs = spark.read.schema(RUN_LOG_SCHEMA).parquet(run_log_dir).where(F.col("workload") == workload)
+    return (runs.agg(F.max("run_seq")).first()[0] or 0) + 1
 
 
 def typed_log_summary_job(
-    spark: SparkSession, events: DataFrame, input_path: str, output_dir: str, run_log_dir: str, master: str
+    spark: SparkSession,
+    events: DataFrame,
+    input_path: str,
+    output_dir: str,
+    run_log_dir: str,
+    master: str,
+    workload: str = "event_summary",
+    summary_rows_dir: str | None = None,
 ) -> JobResult:
-    """Summarizes a typed event log, stores both summaries and appends one run-log row."""
-    import datetime as dt
+    """Summarizes a typed event log, stores both summaries and appends one run-log row.
 
-    combined, elapsed = _summarize_and_store(spark, events, output_dir)
-    total = combined.where(F.col("dimension") == "total").first()["events"]
-    settings = effective_settings(spark)
+    The row has the workload and its next run_seq, so the run-log reports can
+    list and pair the runs. With ``summary_rows_dir``, the run's country and
+    category rows are appended there under its run_id, for reconciliation.
+    """
+    full, elapsed = _summarize_and_store(spark, events, output_dir)
+    total = full.where(F.col("dimension") == "total").first()["events"]
+    settings = sorted(effective_settings(spark).items())
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_id = time.time_ns() // 1000
     run = spark.createDataFrame(
-        [(time.time_ns() // 1000, master, None, round(elapsed, 2), int(total), finished, input_path,
-          [(k, v) for k, v in sorted(settings.items())])],
-        RUN_ROW_SCHEMA,
+        [(run_id, workload, next_run_seq(spark, run_log_dir, workload), master, round(elapsed, 2), int(total),
+          finished, input_path, settings)],
+        RUN_LOG_SCHEMA,
     ).withColumn("mode", mode_of("master"))
+    if summary_rows_dir is not None:
+        rows = full.where(F.col("dimension") != "total").select(F.lit(run_id).alias("run_id"), *COMBINED_COLUMNS)
+        rows.write.mode("append").parquet(summary_rows_dir)
     run.write.mode("append").parquet(run_log_dir)
-    return JobResult(combined, int(total), elapsed)
+    return JobResult(full, int(total), elapsed)
 
 
 def event_summary_job(
     spark: SparkSession, events: DataFrame, input_path: str, output_dir: str, results_dir: str, master: str
 ) -> JobResult:
     """Summarizes typed events from landed CSV, stores both summaries and a JSON run record."""
-    combined, elapsed = _summarize_and_store(spark, events, output_dir)
-    record = pack_record(combined, master, input_path, elapsed, effective_settings(spark))
+    full, elapsed = _summarize_and_store(spark, events, output_dir)
+    record = pack_record(full, master, input_path, elapsed, effective_settings(spark))
     path = write_record(spark, record, results_dir)
-    total = combined.where(F.col("dimension") == "total").first()["events"]
-    return JobResult(combined, int(total), elapsed, path)
+    total = full.where(F.col("dimension") == "total").first()["events"]
+    return JobResult(full, int(total), elapsed, path)
 
 
 def run_event_summary_job(spark: SparkSession, input_path: str, output_dir: str, results_dir: str, master: str) -> JobResult:

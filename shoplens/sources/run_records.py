@@ -60,8 +60,13 @@ def classify_files(files: DataFrame) -> DataFrame:
     """Adds ``doc`` (parsed VARIANT or NULL) and ``is_record`` to (path, body) rows.
 
     A record is a path ending in '.json' whose body is one valid JSON object.
+    The parser overlooks text after the first value, so the body is parsed as
+    the only element of an array and as a field of an object: only a single
+    value is valid in both places.
     """
-    doc = F.try_parse_json("body")
+    in_array = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")))
+    doc = F.when(in_object.isNotNull(), F.try_variant_get(in_array, "$[0]", "variant"))
     is_object = F.schema_of_variant(F.col("doc")).startswith("OBJECT")
     return files.withColumn("doc", doc).withColumn(
         "is_record", F.col("path").endswith(".json") & F.coalesce(is_object, F.lit(False))

@@ -199,47 +199,28 @@ def quarantine_stream(
 ) -> None:
     """Hourly counts that divert late events into a quarantine table instead.
 
-    Before each micro-batch the watermark is the greatest event time of all
-    earlier batches minus ``lateness_sec``. A row whose hour ended at or before
-    that watermark is late and goes to ``quarantine`` with reason 'late'; a
-    row without a valid event time goes there with reason 'no_event_time';
-    the rest are counted into ``counts`` per hour and country. The watermark
-    progress is written last, as the batch's commit.
+    An hour closes ``lateness_sec`` after its end. A row received then or later
+    goes to ``quarantine`` with reason 'late'; a row without a valid event time
+    goes there with reason 'no_event_time'; the rest are counted into
+    ``counts`` per hour and country. Each row is judged by its own arrival, so
+    the result doesn't depend on how the log is split into files or batches.
     """
-    spark = events.sparkSession
     root = output_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        progress = f"{root}/progress"
-        seen = None
-        if list_names(spark, progress):
-            earlier = spark.read.parquet(progress).where(F.col("batch_id") < batch_id)
-            seen = earlier.agg(F.max("max_event_time")).first()[0]
-        ts = strict_timestamp("event_time")
-        hour_end = F.timestamp_add("HOUR", F.lit(1), hour_start(ts))
-        tagged = batch.withColumn("__ts", ts).withColumn("__hour_end", hour_end)
-        if seen is not None:
-            seen_ntz = F.lit(seen.isoformat(sep=" ")).cast("timestamp_ntz")
-            watermark = F.timestamp_add("SECOND", F.lit(-lateness_sec), seen_ntz)
-            late = F.col("__hour_end") <= watermark
-        else:
-            late = F.lit(False)
-        reason = F.when(F.col("__ts").isNull(), "no_event_time").when(late, "late")
-        tagged = tagged.withColumn("reason", reason).cache()
+        closes = F.timestamp_add("SECOND", F.lit(3600 + lateness_sec), F.col("hour_start"))
+        reason = F.when(F.col("hour_start").isNull(), "no_event_time").when(F.col("received_at") >= closes, "late")
+        timed = batch.withColumn("hour_start", hour_start(strict_timestamp("event_time")))
+        tagged = timed.withColumn("reason", reason).cache()
         try:
-            tagged.where(F.col("reason").isNotNull()).select(
-                *SHOP_EVENTS_SCHEMA.fieldNames(), "reason"
-            ).write.mode("overwrite").parquet(_batch_path(f"{root}/quarantine", batch_id))
-            tagged.where(F.col("reason").isNull()).groupBy(hour_start(F.col("__ts")).alias("hour_start"), "country").agg(F.count(F.lit(1)).alias("events")).write.mode("overwrite").parquet(
+            diverted = tagged.where(F.col("reason").isNotNull()).select(*SHOP_EVENTS_SCHEMA.fieldNames(), "reason")
+            diverted.write.mode("overwrite").parquet(_batch_path(f"{root}/quarantine", batch_id))
+            in_time = tagged.where(F.col("reason").isNull()).groupBy("hour_start", "country")
+            in_time.agg(F.count(F.lit(1)).alias("events")).write.mode("overwrite").parquet(
                 _batch_path(f"{root}/counts", batch_id)
             )
-            batch_max = tagged.agg(F.max("__ts")).first()[0]
         finally:
             tagged.unpersist()
-        newest = max([t for t in (seen, batch_max) if t is not None], default=None)
-        spark.createDataFrame([(newest,)], "max_event_time timestamp_ntz").write.mode("overwrite").parquet(
-            _batch_path(progress, batch_id)
-        )
 
     run_to_end(events.writeStream.foreachBatch(write_batch), checkpoint)
 

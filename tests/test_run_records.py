@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoplens import catalog
+from shoplens.sources import run_records
 
 
 def _records(data_dir):
@@ -127,3 +128,25 @@ def test_listing_and_rejected_files(spark, data_dir, records):
         assert [p for p, _ in rows] == list(range(1, len(rows) + 1))
         keys = [(order.get(m, 3), m) for _, m in rows]
         assert keys == sorted(keys)
+
+
+def test_only_a_single_object_is_a_record(spark):
+    # Made-up bodies: one object, then damaged or joined ones.
+    bodies = ['{"mode": "local"}', ' {"mode": "yarn"}\n', '{"mode": "local"} trailing', '{"mode": "local"}{"mode": "yarn"}',
+              '{"mode": "local"}, {"mode": "yarn"}', '{"mode": "local"}] x', '{"mode": "local"}} x', '{"mode": "local"}, "a": 1',
+              '[{"mode": "local"}]', '"text"', "", '{"mode": "lo', None]
+    files = spark.createDataFrame([(f"results/w/{i:02d}.json", b) for i, b in enumerate(bodies)], "path string, body string")
+    assert sorted((r.path[-7:-5], r.mode) for r in run_records.records(files).collect()) == [("00", "local"), ("01", "yarn")]
+    assert run_records.rejected_files(files).count() == len(bodies) - 2
+
+
+def test_comparison_rows_give_both_sides(spark, data_dir, records):
+    docs, flat = dict(records), _unnest(records)
+    got = catalog.snapshot_comparison_rows(spark, f"{data_dir}/sf0.01").collect()
+    assert {(r.workload, r.dimension, r.group_key): r.status for r in got} == _compare(records)
+    for r in got:
+        assert docs[r.baseline_path]["mode"] == "local" and docs[r.candidate_path]["mode"] in ("cluster", "yarn")
+        for side in ("baseline", "candidate"):
+            stored = flat.get((r[f"{side}_path"], r.dimension, r.group_key), (None,) * 4)
+            assert (r[f"{side}_events"], r[f"{side}_users"], r[f"{side}_revenue"]) == stored[:3]
+            assert r[f"{side}_revenue_text"] == (None if stored[2] is None else f"{stored[2]:,.2f}")

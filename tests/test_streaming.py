@@ -95,28 +95,22 @@ def test_hourly_counts_in_order_stream(spark, data_dir):
     assert all(k in got_rows for k in want_rows if k[0] < last_closed)
 
 
-def test_quarantine_matches_replay(spark, data_dir):
+def test_quarantine_judges_arrival_whatever_the_files(spark, data_dir):
     events = tables.shop_events(spark, f"{data_dir}/sf0.01")
-    land, work = _work(), _work()
-    _land_parts(events, land, QUARTERS)
-    stream = event_streams.read_event_stream(spark, f"{land}/*", files_per_batch=1)
-    event_streams.quarantine_stream(stream, f"{work}/out", f"{work}/ck", lateness_sec=3600)
-    got = event_streams.read_quarantine(spark, f"{work}/out")
-    late_ids = sorted(r.event_id for r in got.where("reason = 'late'").collect())
-    expected, seen = [], None
-    for lo, hi in QUARTERS:
-        part = events.where((F.col("received_at") >= lo) & (F.col("received_at") < hi)).withColumn(
-            "ts", summaries.strict_timestamp("event_time")).collect()
-        if seen is not None:
-            wm = seen - dt.timedelta(seconds=3600)
-            for r in part:
-                if r.ts is not None and r.ts.replace(minute=0, second=0) + dt.timedelta(hours=1) <= wm:
-                    expected.append(r.event_id)
-        times = [r.ts for r in part if r.ts is not None] + ([seen] if seen else [])
-        seen = max(times) if times else seen
-    assert late_ids == sorted(expected) and late_ids
-    counted = event_streams.read_quarantine_counts(spark, f"{work}/out").agg(F.sum("events")).first()[0]
-    assert counted + got.count() == events.count()
+    late = []
+    for bounds in (QUARTERS, [(QUARTERS[0][0], QUARTERS[-1][1])]):
+        land, work = _work(), _work()
+        _land_parts(events, land, bounds)
+        stream = event_streams.read_event_stream(spark, f"{land}/*", files_per_batch=1)
+        event_streams.quarantine_stream(stream, f"{work}/out", f"{work}/ck", lateness_sec=3600)
+        got = event_streams.read_quarantine(spark, f"{work}/out")
+        late.append(sorted(r.event_id for r in got.where("reason = 'late'").collect()))
+        counted = event_streams.read_quarantine_counts(spark, f"{work}/out").agg(F.sum("events")).first()[0]
+        assert counted + got.count() == events.count()
+    rows = events.select("event_id", "received_at", summaries.strict_timestamp("event_time").alias("ts")).collect()
+    closed = dt.timedelta(hours=2)
+    expected = sorted(r.event_id for r in rows if r.ts and r.received_at >= r.ts.replace(minute=0, second=0) + closed)
+    assert late == [expected, expected] and expected
 
 
 def test_csv_ingest_restart_loads_each_file_once(spark, data_dir):
