@@ -55,8 +55,3 @@ def unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
-
-
-def fields(line: Column | str) -> Column:
-    """Array of unquoted field values, NULL for empty fields."""
-    return F.transform(raw_fields(line), unquote)

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from shoplens.functions.money import cents, exact_mean, exact_sum, money, sum_cents
 from shoplens.functions.parse import strict_date, strict_timestamp
 
-EVENT_TYPES = ["view", "click", "add_to_cart", "purchase"]
-
 
 def events_count() -> Column:
     return F.count(F.lit(1)).alias("events")
@@ -207,22 +205,33 @@ def monthly_category_revenue(events: DataFrame) -> DataFrame:
 
 
 def user_activity(events: DataFrame) -> DataFrame:
-    """Per user: events, purchases, spend, distinct products and countries, first and last time."""
+    """Per user: events, purchases, spend, distinct products and countries, first and last time.
+
+    Two distinct counts make Spark repeat every row per count, so rows are
+    first reduced to one per user, product and country.
+    """
     is_purchase = F.col("event_type") == "purchase"
     ts = strict_timestamp("event_time")
-    return (
+    seen = (
         events.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
+        .groupBy("user_id", "product_id", "country")
         .agg(
             events_count(),
             F.count_if(is_purchase).alias("purchases"),
-            money(F.sum(F.when(is_purchase, cents("price")))).alias("spend"),
-            F.count_distinct("product_id").alias("products"),
-            F.count_distinct("country").alias("countries"),
+            F.sum(F.when(is_purchase, cents("price"))).alias("rev"),
             F.min(ts).alias("first_event"),
             F.max(ts).alias("last_event"),
         )
     )
+    return seen.groupBy("user_id").agg(
+        F.sum("events").alias("events"),
+        F.sum("purchases").alias("purchases"),
+        money(F.sum("rev")).alias("spend"),
+        F.count_distinct("product_id").alias("products"),
+        F.count_distinct("country").alias("countries"),
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+    )
 
 
 def hot_users(events: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -10,12 +10,13 @@ import tempfile
 import duckdb
 from pyspark.sql import functions as F
 
+from shoplens import catalog
 from shoplens.functions import csv_text
-from shoplens.operators import summaries
+from shoplens.operators import runs, summaries
 from shoplens.plans import comparison_job, summary_job, upserts
 from shoplens.sinks import run_record, sized_csv
 from shoplens.sources import run_records, synthetic, tables
-from shoplens.sources.landed_csv import read_event_csv
+from shoplens.sources.landed_csv import read_event_csv, typed_events
 
 from helpers import assert_same_rows, spark_rows
 
@@ -185,3 +186,26 @@ def test_two_runs_in_one_second(spark):
     rows = [spark.createDataFrame([("local", n)], "mode string, total_rows long") for n in (1, 2)]
     paths = [run_record.write_record(spark, row, out, epoch=100) for row in rows]
     assert [p.rsplit("/", 1)[1] for p in paths] == ["local_100.json", "local_101.json"]
+
+
+def test_local_and_cluster_runs_of_landed_lines_match(spark, data_dir):
+    root = f"{data_dir}/odd"
+    got = catalog.mode_comparison_job(spark, root).collect()
+    assert {r.status for r in got} == {"match"}
+    want = summaries.country_summary(typed_events(tables.event_lines(spark, root))).collect()
+    for mode in ("local", "cluster"):
+        stored = {r.group_key: (r[f"{mode}_events"], r[f"{mode}_users"], r[f"{mode}_revenue"]) for r in got if r.dimension == "country"}
+        assert stored == {r.country: (r.events, r.unique_users, r.revenue) for r in want}
+
+
+def test_logged_runs_of_a_workload_pair_up(spark, data_dir):
+    work = _work()
+    events = tables.shop_events(spark, f"{data_dir}/sf0.001")
+    for master in ("local[2]", "spark://h:7077", "local[4]"):
+        summary_job.typed_log_summary_job(spark, events, "in", f"{work}/out", f"{work}/runs", master, "nightly", f"{work}/rows")
+    log = spark.read.schema(tables.RUN_LOG_SCHEMA).parquet(f"{work}/runs")
+    assert sorted((r.run_seq, r.master) for r in log.collect()) == [(1, "local[2]"), (2, "spark://h:7077"), (3, "local[4]")]
+    [pair] = runs.run_pairs(log).collect()
+    ids = {r.run_seq: r.run_id for r in log.collect()}
+    assert (pair.workload, pair.baseline_run_id, pair.candidate_run_id) == ("nightly", ids[3], ids[2])
+    assert {r.run_id for r in spark.read.parquet(f"{work}/rows").select("run_id").distinct().collect()} == set(ids.values())
