@@ -2,9 +2,11 @@
 
 One zstandard dictionary is trained on pieces of good labelled texts and one on
 pieces of bad ones. A text that compresses smaller with the good dictionary
-resembles good text. The difference of the two sizes, over the square root of
-the text's length in bytes, becomes a probability by logistic calibration on
-labelled texts that no dictionary has seen.
+resembles good text. Texts are compressed in blocks of a few kB, each afresh, so
+that every part of a long text is held against the dictionaries and not against
+what stands before it. The difference of the two sizes, summed over all blocks
+and over the square root of the text's length in bytes, becomes a probability by
+logistic calibration on labelled texts that no dictionary has seen.
 
 An empty or null text has difference 0. If either kind of label is missing, or
 there is too little text for a dictionary, every text gets the share of label 1.
@@ -25,6 +27,8 @@ from shoplens.sources.tables import table_path
 
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
+#: Bytes of text that are compressed together.
+BLOCK_BYTES = 4_096
 #: Pieces of text for each dictionary at most, and characters in a piece.
 PIECES = 4_000
 PIECE_CHARS = 2_000
@@ -69,8 +73,9 @@ def _differences(texts: pa.Array, dictionaries: list[bytes]) -> np.ndarray:
     bad, good = _compressors[key]
     out = np.zeros(len(texts))
     for i, text in enumerate(texts):
-        if content := (text.as_py() or "").encode():
-            out[i] = (len(bad.compress(content)) - len(good.compress(content))) / len(content) ** 0.5
+        if content := memoryview((text.as_py() or "").encode()):
+            blocks = [content[k : k + BLOCK_BYTES] for k in range(0, len(content), BLOCK_BYTES)]
+            out[i] = sum(len(bad.compress(b)) - len(good.compress(b)) for b in blocks) / len(content) ** 0.5
     return out
 
 

@@ -255,6 +255,23 @@ def test_held_out_accuracy(spark, data_dir, scores, column):
     assert np.mean([(a > b) + (a == b) / 2 for a in high for b in low]) > 0.93
 
 
+def test_quality_counts_all_parts_of_a_long_text():
+    # Made-up words: one vocabulary stands for good text, the other for bad.
+    rng = random.Random(5)
+    vocabularies = [["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 12))) for _ in range(3_000)] for _ in range(2)]
+
+    def text(label: int, size: int) -> str:
+        return " ".join(rng.choices(vocabularies[label], k=size // 6))[:size]
+
+    trained = [compression_quality._dictionary([text(label, 2_000).encode() for _ in range(1_000)]) for label in (0, 1)]
+    long = [text(1, 64_000) + text(0, 256_000), text(0, 64_000) + text(1, 256_000)]
+    mostly_bad, mostly_good, bad, good = compression_quality._differences(
+        pa.array([*long, text(0, 256_000), text(1, 256_000)]), trained
+    )
+    assert bad < 0 < good
+    assert mostly_bad < bad / 2 and mostly_good > good / 2
+
+
 def test_scorers_without_labels(spark, docs):
     unlabelled = spark.createDataFrame([], "text string, label int, draw int")
     for scorer in (toxicity.toxicity_scorer, compression_quality.quality_scorer):
