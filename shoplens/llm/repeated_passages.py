@@ -14,6 +14,10 @@ suffix array by doubling, as deep as the wanted length, which puts equal strings
 side by side. The earliest of each stays; everything else around repeated
 anchors is removed.
 
+A short line can stand in very many texts, each time with other text around it.
+An anchor with that many pieces has too many to sort together, so its strings
+are dealt out one by one, by a hash of all their bytes: equal ones still meet.
+
 Ids are whole numbers. A null text is empty. Rows with a null id come before all
 others. An empty table gives an empty result.
 """
@@ -24,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +44,10 @@ SLOTS_PER_ANCHOR = 8
 MAX_SLOTS = 1 << 28
 #: Bytes of pieces that are sorted together.
 SHARD_BYTES = 4 << 20
+#: Pieces of one anchor that are sorted together at most; a piece has under 2 * LENGTH - ANCHOR + 1 bytes.
+ANCHOR_PIECES = SHARD_BYTES // (2 * LENGTH - ANCHOR)
+#: Pieces that are taken apart into strings at a time.
+SPLIT_PIECES = 4_096
 PLACE_BITS = 31
 
 
@@ -100,14 +109,19 @@ def suffix_order(flat: np.ndarray, depth: int) -> np.ndarray:
         known += step
 
 
+def _string_places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The piece of every string in pieces of these lengths, and where in the piece it starts."""
+    counts = lengths - LENGTH + 1
+    piece = np.repeat(np.arange(len(lengths)), counts)
+    return piece, np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def _earliest(pieces: list[bytes], ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of string starts (id, first, end) that are the earliest of their string among the pieces."""
     flat = np.frombuffer(b"".join(pieces), dtype=np.uint8)
     lengths = np.array([len(p) for p in pieces])
     begins = np.cumsum(lengths) - lengths
-    counts = lengths - LENGTH + 1
-    piece = np.repeat(np.arange(len(pieces)), counts)
-    offset = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+    piece, offset = _string_places(lengths)
     rank = suffix_order(flat, LENGTH)[begins[piece] + offset]
     place = starts[piece] + offset
     order = np.lexsort((place, ids[piece], rank))
@@ -131,6 +145,30 @@ def _distinct(table: pa.Table) -> pa.Table:
     return pa.table({"anchor": least["anchor"], "piece": least["piece"], "id": ids[rows], "start": starts[rows]})
 
 
+def _single_strings(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Every string of the pieces as a piece of its own, whose anchor is a hash of all its bytes."""
+    for at in range(0, len(table), SPLIT_PIECES):
+        part = table.slice(at, SPLIT_PIECES)
+        flat = np.frombuffer(b"".join(part["piece"].to_pylist()), dtype=np.uint8)
+        lengths = pc.binary_length(part["piece"]).to_numpy().astype(np.int64)
+        piece, offset = _string_places(lengths)
+        begin = (np.cumsum(lengths) - lengths)[piece] + offset
+        sums = np.zeros(len(flat) + 1, dtype=np.uint64)
+        np.cumsum(wordhash._BYTE_VALUES[flat] * wordhash.powers(wordhash._BASE, len(flat))[: len(flat)], out=sums[1:])
+        inverse = wordhash.powers(pow(wordhash._BASE, -1, 2**64), len(flat))
+        hashed = wordhash.mix((sums[begin + LENGTH] - sums[begin]) * inverse[begin])
+        strings = np.lib.stride_tricks.sliding_window_view(flat, LENGTH)[begin]
+        ends = np.arange(len(begin) + 1, dtype=np.int32) * LENGTH
+        buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(strings))]
+        columns = {
+            "anchor": hashed.view(np.int64),
+            "piece": pa.Array.from_buffers(pa.binary(), len(begin), buffers),
+            "id": part["id"].to_numpy()[piece],
+            "start": part["start"].to_numpy()[piece] + offset,
+        }
+        yield from _distinct(pa.table(columns)).to_batches()
+
+
 def _sorted_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Takes pieces ordered by anchor; gives the starts whose strings stand nowhere earlier."""
 
@@ -139,7 +177,7 @@ def _sorted_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         anchor, ids, starts = (table[c].to_numpy() for c in ("anchor", "id", "start"))
         several = np.unique(anchor, return_inverse=True, return_counts=True)
         many = several[2][several[1]] > 1
-        lengths = np.array([len(p.as_py()) for p in table["piece"]])
+        lengths = pc.binary_length(table["piece"]).to_numpy().astype(np.int64)
         out = [(ids[~many], starts[~many], (starts + lengths - LENGTH + 1)[~many])]
         if many.any():
             chosen = np.flatnonzero(many)
@@ -156,7 +194,7 @@ def _sorted_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             cut = int(np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))[-1])  # the last anchor may go on
             if cut:
                 yield done(table.slice(0, cut))
-            held = table.slice(cut).to_batches()
+            held = (table.slice(cut) if cut else _distinct(table)).to_batches()
             size = sum(b.nbytes for b in held) if cut else 0
     if held:
         yield done(pa.Table.from_batches(held))
@@ -214,12 +252,26 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(count)], names=["slot", "found"])
 
     counted = rows.select("text").mapInArrow(anchor_slots, "slot long, found long").groupBy("slot").agg(F.sum("found").alias("found"))
-    filled = np.zeros(slots // 8, dtype=np.uint8)
+    # a slot with too many pieces to sort together is marked a second time, `slots` further on
+    marks = F.when(F.col("found") > ANCHOR_PIECES, F.array("slot", F.col("slot") + slots)).otherwise(F.array("slot"))
+    marked = counted.where("found > 1").select(F.explode(marks).alias("slot"))
+    filled, crowded = np.zeros(slots // 8, dtype=np.uint8), [np.zeros(0, dtype=np.int64)]
     size = bloom.BITMAP_SLOTS // 8
-    for batch in bloom.bitmaps(counted.where("found > 1").select("slot")).toArrow().to_batches():  # slots / 8 bytes at most
+    for batch in bloom.bitmaps(marked).toArrow().to_batches():  # slots / 4 bytes at most
         for number, bits in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            filled[number * size : (number + 1) * size] = np.frombuffer(bits.as_py(), dtype=np.uint8)
+            own, first = np.frombuffer(bits.as_py(), dtype=np.uint8), number * bloom.BITMAP_SLOTS
+            if first < slots:
+                filled[number * size : (number + 1) * size] = own
+            else:
+                crowded.append(np.flatnonzero(np.unpackbits(own, bitorder="little")) + first - slots)
     shared = spark.sparkContext.broadcast(filled)
+    shared_crowded = spark.sparkContext.broadcast(np.concatenate(crowded))
+
+    def dealt(held: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        table = _distinct(pa.concat_tables(held))
+        single = np.isin(table["anchor"].to_numpy() & (slots - 1), shared_crowded.value)
+        yield from table.filter(pa.array(~single)).to_batches()
+        yield from _single_strings(table.filter(pa.array(single)))
 
     def repeated_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -237,10 +289,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 held.append(table)
                 size += table.nbytes
                 if size > SHARD_BYTES:
-                    yield from _distinct(pa.concat_tables(held)).to_batches()
+                    yield from dealt(held)
                     held, size = [], 0
         if held:
-            yield from _distinct(pa.concat_tables(held)).to_batches()
+            yield from dealt(held)
 
     found = rows.mapInArrow(repeated_pieces, "anchor long, piece binary, id long, start long")
     stays = found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_shard, "id long, first long, end long")

@@ -139,7 +139,7 @@ def test_components_of_a_long_chain(spark):
     assert {n: r for n, r in got.items() if n != r} == {i: 0 for i in range(1, 41)} | {101: 100}
 
 
-def test_repeated_passages(docs, none, texts):
+def without_repeats_by_hand(texts: dict) -> dict:
     seen, want = set(), {}
     for i in sorted(texts):
         data = texts[i].encode()
@@ -150,12 +150,42 @@ def test_repeated_passages(docs, none, texts):
             seen.add(data[k : k + 100])
         spans = sum(g and not before for g, before in zip(gone, [False, *gone], strict=False))
         want[i] = (len(data), sum(gone), spans, bytes(b for b, g in zip(data, gone, strict=True) if not g))
+    return want
+
+
+def test_repeated_passages(docs, none, texts):
+    want = without_repeats_by_hand(texts)
     assert sum(w[1] for w in want.values()) > 5_000
     got = by_id(repeated_passages.without_repeats(docs))
     assert {i: (*g[:3], bytes(g[3])) for i, g in got.items()} == want
     assert repeated_passages.without_repeats(none).count() == 0
 
 
+def test_a_common_line_is_not_sorted_with_all_its_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "ANCHOR_PIECES", 50, raising=False)
+    sort = repeated_passages._sorted_shard
+
+    def checked(batches):
+        held = list(batches)
+        found = Counter(a for a, _ in {(r["anchor"], r["piece"]) for b in held for r in b.to_pylist()})
+        assert max(found.values(), default=0) <= 50, "too many pieces of one anchor"
+        yield from sort(iter(held))
+
+    monkeypatch.setattr(repeated_passages, "_sorted_shard", checked)
+    rng = random.Random(11)
+
+    def other(n: int) -> str:
+        return "".join(rng.choices("abcdefgh ", k=n))
+
+    line = "This made-up line of ninety-seven bytes stands in many texts, with other text around it each time"
+    texts = {i: other(rng.randint(0, 150)) + line + other(rng.randint(0, 150)) for i in range(400)}
+    texts |= {400 + i: other(20) + texts[i] for i in range(0, 400, 40)}
+    got = by_id(repeated_passages.without_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    want = without_repeats_by_hand(texts)
+    assert sum(w[1] for w in want.values()) > 5_000
+    assert {i: (*g[:3], bytes(g[3])) for i, g in got.items()} == want
+
+
 def test_suffix_order():
     data = np.frombuffer(b"abracadabra" * 9 + b"x" + b"a" * 70, dtype=np.uint8)
     for depth in (8, 20, 100):
