@@ -65,11 +65,16 @@ def slices(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def words(flat: np.ndarray, offsets: np.ndarray, places: bool = False) -> tuple[np.ndarray, ...]:
-    """A 64-bit hash of every word of the texts, in order, and the number of words of each text.
+def span_hashes(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span of flat."""
+    size = len(flat)
+    sums = np.zeros(size + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[flat] * powers(_BASE, size)[:size], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(pow(_BASE, -1, 2**64), size)[starts])
 
-    With places, each word's first byte and the one after its last come between the two.
-    """
+
+def words(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the texts, in order, and the number of words of each text."""
     size = len(flat)
     inside = np.zeros(size + 1, dtype=bool)
     np.logical_not(_IS_SPACE[flat], out=inside[:size])
@@ -79,11 +84,7 @@ def words(flat: np.ndarray, offsets: np.ndarray, places: bool = False) -> tuple[
     before[1:] = inside[:-1]
     starts = np.flatnonzero(inside & (~before | cut))
     ends = np.flatnonzero(before & (~inside | cut))
-    sums = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[flat] * powers(_BASE, size)[:size], out=sums[1:])
-    hashed = (sums[ends] - sums[starts]) * powers(pow(_BASE, -1, 2**64), size)[starts]
-    counts = np.diff(np.searchsorted(starts, offsets))
-    return (mix(hashed), starts, ends, counts) if places else (mix(hashed), counts)
+    return span_hashes(flat, starts, ends), np.diff(np.searchsorted(starts, offsets))
 
 
 def ngrams(hashed: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import duckdb
 import numpy as np
@@ -237,8 +238,14 @@ def test_piece_codec_and_token_counts(docs, none, texts):
     got = docs.select("doc_id", encode("text").alias("ids")).withColumn("back", decode("ids")).collect()
     assert {r.doc_id: r.back for r in got} == texts
     codec = piece_codec.Codec(table)
-    want = [sum(len(codec.best(" " + w)) // 4 for w in re.findall(WORD, t)) for t in texts.values()]
-    assert token_counts.count_tokens(pa.array(texts.values()), token_counts.PieceTable(table)).tolist() == want
+    whole = [*texts.values(), "a\nb", "a b", " a", "a  b \n\n\tc\r\n ", "   ", "\n", "漢\n 😀"]
+    want = [len(codec.best(" " + t)) // 4 if t else 0 for t in whole]
+    assert [len(codec.encode(t)) // 4 for t in whole] == want
+    assert token_counts.count_tokens(pa.array([*whole, None]), token_counts.PieceTable(table)).tolist() == [*want, 0]
+    spanning = replace(table, texts=("a\nb", *table.texts[1:]), weights=(-1, *table.weights[1:]))
+    few = pa.array(["xa\nb c", "a\nb", "", "a b"])
+    want = [len(piece_codec.Codec(spanning).encode(t)) // 4 for t in few.to_pylist()]
+    assert token_counts.count_tokens(few, token_counts.PieceTable(spanning)).tolist() == want
     assert piece_codec.with_piece_ids(none).count() == 0
 
 
