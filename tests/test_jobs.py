@@ -93,6 +93,18 @@ def test_comparison_job_sets_aside_bad_files(spark, data_dir):
         assert r.match_keys + r.differs_keys + r.left_only_keys + r.right_only_keys == r["count"]
 
 
+def test_sized_csv_totals_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sized_csv, "BLOCK_CHUNKS", 3, raising=False)
+    rows = spark.range(0, 100, 1, 4).selectExpr("id", "repeat('x', int(id % 7)) AS text")
+    sizes = [len(f"{i},{'x' * (i % 7) or '\"\"'}\r\n") for i in range(100)]
+    for target in (0, 9, 10, 60, 300, 700, 10_000):
+        kept = sized_csv.chunks_within_target(rows, ["id", "text"], target, 5)
+        want = [i for i in range(100) if len("id,text\r\n") + sum(sizes[: i // 5 * 5]) < target]
+        assert sorted(r.id for r in kept.collect()) == want
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(block" in plan and "windowspecdefinition(chunk" not in plan
+
+
 def test_sized_csv_whole_chunks(spark):
     events = synthetic.generate_events(spark, 20_000, seed=5, partitions=5)
     work = _work()
