@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.keys import looked_up
 from shoplens.storage import checkpoint_root
 
 
@@ -16,19 +15,21 @@ def components(edges: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, to the smallest node around it, so the
     number of edges doesn't grow and any component becomes a star within a
     number of rounds that grows with the logarithm of its size. Rounds go on
-    until nothing changes. A node with very many edges is spread over tasks.
+    until nothing changes. Adaptive execution splits the joins of a node with
+    very many edges.
     """
     checkpoint_root(edges.sparkSession)
     a, b = F.col("a"), F.col("b")
-    state = F.count("*"), F.bit_xor(F.xxhash64("a", "b"))
-    edges = edges.toDF("a", "b").where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
-    before, now = None, edges.agg(*state).first()
-    while now != before:
+    edges = edges.toDF("a", "b").where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+    before = None
+    while True:
         around = edges.unionByName(edges.select(b.alias("a"), a.alias("b")))
-        least = around.groupBy("a").agg(F.least(F.min("b"), a).alias("least"), F.count("*").alias("n"))
-        larger = looked_up(around, least, ["a"], "n", 2 * now[0], b).where(b > a).select(b.alias("a"), F.col("least").alias("b"))
-        least = larger.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
-        smaller = looked_up(larger, least, ["a"], "n", now[0], b).select(b.alias("a"), F.col("least").alias("b")).where(a != b)
-        edges = smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct().checkpoint()
-        before, now = now, edges.agg(*state).first()
-    return edges.toDF("node", "root")
+        least = around.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+        larger = around.join(least, "a").where(b > a).select(b.alias("a"), F.col("least").alias("b"))
+        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = larger.join(least, "a").select(b.alias("a"), F.col("least").alias("b")).where(a != b)
+        edges = smaller.unionByName(least.toDF("a", "b")).distinct().checkpoint()
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == before:
+            return edges.toDF("node", "root")
+        before = now

@@ -8,13 +8,13 @@ similarity. The signature is cut into bands, and texts that agree in a band
 share a bucket; there are enough bands to find a pair at the limit with
 `RECALL`. Buckets only propose links. Each link is confirmed on the full sets.
 
-Texts with equal sets are one node, however many rows have them. Buckets are
-compared in waves, and a bucket whose texts already belong to one class is left
-out, so most texts move once or twice, not once a band. A large bucket is dealt
-out in blocks, each with the bucket's best linked text, which usually joins them
-all. Texts of a large bucket that are still apart after that are compared with
-every other text in it, so no link that a bucket proposes is lost. That last
-step costs most where a large bucket holds many texts that are not alike.
+Texts with equal sets are one node, however many rows have them. The buckets of
+a few bands are compared first, large ones in blocks that each hold the bucket's
+first text too, which usually joins them. Buckets whose texts all belong to one
+class by then are done, so most texts move a few times, not once a band. In the
+others, every text outside the largest class is compared with all texts of the
+bucket, so no link that a bucket proposes is lost. That step costs most where a
+large bucket holds many texts that are not alike.
 
 Letters A to Z count as small. A text of fewer words than a run has one run of
 all its words. A null text and one without words have an empty set and no links.
@@ -44,7 +44,7 @@ PERCENT = 85
 RECALL = 0.9999
 #: Permutations of a signature at most; each gives two values.
 PERMUTATIONS = 64
-#: Bands compared in the first wave.
+#: Bands compared first.
 FIRST_BANDS = 4
 #: Texts of a bucket that are compared in one go, about.
 BLOCK = 256
@@ -114,9 +114,9 @@ def _common(runs: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
 
 
 def _linked(table: pa.Table, percent: int) -> pa.Table:
-    """Compares all texts of a block; gives every linked text, its number of links and the first text it leads to."""
+    """Compares all texts of a block; gives every linked text and the first text it leads to."""
     nodes, first = np.unique(np.array(table["node"].to_pylist(), dtype=object), return_index=True)
-    table = table.take(pa.array(first))  # the bucket's best linked text may have come twice
+    table = table.take(pa.array(first))  # the bucket's first text may have come twice
     runs = table["runs"].combine_chunks()
     sizes = np.diff(runs.offsets.to_numpy())
     common = _common(runs.flatten().to_numpy(), np.repeat(np.arange(len(nodes)), sizes), len(nodes))
@@ -129,38 +129,38 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
             break
         root = near
     some = np.flatnonzero(linked.any(axis=1))
-    columns = [pa.array(nodes[some], pa.binary()), pa.array(linked[some].sum(axis=1)), pa.array(nodes[root[some]], pa.binary())]
-    return pa.table(columns, ["node", "links", "root"])
+    return pa.table([pa.array(nodes[some], pa.binary()), pa.array(nodes[root[some]], pa.binary())], ["node", "root"])
 
 
-def _blocks(members: DataFrame, buckets: DataFrame, total: int) -> DataFrame:
-    """Rows (band, hash, part, other, node): buckets in blocks, each with the bucket's best linked text."""
+def _blocks(members: DataFrame) -> DataFrame:
+    """Rows (band, hash, part, other, node): the buckets in blocks, each with the bucket's first text."""
     parts = F.ceil(F.col("texts") / BLOCK).cast("int")
-    needed = buckets.groupBy("texts", "same").agg(F.min_by(F.struct("band", "hash", "best"), F.struct("band", "hash")).alias("b"))
-    needed = needed.select("b.*", "texts")
-    rows = looked_up(members, needed, ["band", "hash"], "texts", total, F.col("node")).where("texts IS NOT NULL")
-    own = rows.select("band", "hash", F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"), F.lit(0).alias("other"), "node")
-    best = needed.where(F.col("texts") > BLOCK).select(
-        "band", "hash", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.lit(0).alias("other"), F.col("best").alias("node")
+    buckets = members.groupBy("band", "hash").agg(
+        F.count("*").alias("texts"), F.bit_xor(F.xxhash64("node")).alias("same"), F.min("node").alias("first")
     )
-    return own.unionByName(best)
+    # bands often hold the same texts in a bucket, which then need comparing once
+    needed = buckets.groupBy("texts", "same").agg(F.min(F.struct("band", "hash", "first")).alias("b")).select("b.*", "texts")
+    own = members.join(needed, ["band", "hash"]).select(
+        "band", "hash", F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"), F.lit(0).alias("other"), "node"
+    )
+    first = needed.where(F.col("texts") > BLOCK).select(
+        "band", "hash", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.lit(0).alias("other"), F.col("first").alias("node")
+    )
+    return own.unionByName(first)
 
 
-def _rest(members: DataFrame, buckets: DataFrame, total: int) -> DataFrame:
-    """The same for large buckets: texts outside the largest class of their bucket, with every text in it."""
-    rows = looked_up(members, buckets.select("band", "hash", "texts"), ["band", "hash"], "texts", total, F.col("node"))
-    rows = rows.where("texts IS NOT NULL")
-    classes = rows.groupBy("band", "hash", "texts", "root").count().groupBy("band", "hash", "texts")
+def _rest(apart: DataFrame) -> DataFrame:
+    """The same for buckets of several classes: the texts outside the largest one, with every text of the bucket."""
+    classes = apart.groupBy("band", "hash", "texts", "root").count().groupBy("band", "hash", "texts")
     main = classes.agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.max("count").alias("in_main"))
-    others = F.ceil((F.col("texts") - F.col("in_main")) / BLOCK).cast("int")
-    rows = looked_up(rows.drop("texts"), main, ["band", "hash"], "texts", total, F.col("node"))
+    rows = apart.drop("texts").join(main, ["band", "hash"])
     parts = F.ceil(F.col("texts") / BLOCK).cast("int")
+    others = F.ceil((F.col("texts") - F.col("in_main")) / BLOCK).cast("int")
     part, other = F.pmod(F.xxhash64("node"), parts).cast("int"), F.pmod(F.xxhash64("node"), others).cast("int")
-    every = rows.select("band", "hash", part.alias("part"), F.explode(F.sequence(F.lit(0), others - 1)).alias("other"), "node")
-    apart = rows.where("root <> main").select(
-        "band", "hash", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), other.alias("other"), "node"
-    )
-    return every.unionByName(apart)
+    every = F.transform(F.sequence(F.lit(0), others - 1), lambda o: F.struct(part.alias("part"), o.alias("other")))
+    outside = F.transform(F.sequence(F.lit(0), parts - 1), lambda p: F.struct(p.alias("part"), other.alias("other")))
+    places = F.when(F.col("root") == F.col("main"), every).otherwise(F.array_union(every, outside))
+    return rows.select("band", "hash", F.explode(places).alias("p"), "node").select("band", "hash", "p.*", "node")
 
 
 def near_copy_sets(
@@ -195,42 +195,27 @@ def near_copy_sets(
     total, total_nodes = signatures.count(), nodes.count()
     banded = nodes.select("node", F.posexplode("bands").alias("band", "hash"))
     shared = banded.groupBy("band", "hash").agg(F.count("*").alias("texts")).where("texts > 1")
-    members = looked_up(banded, shared, ["band", "hash"], "texts", bands * total_nodes, F.col("node"))
-    members = kept(members.where("texts IS NOT NULL").drop("texts"), "members")
+    members = kept(banded.join(shared, ["band", "hash"]), "members")
 
-    candidates = members.select("node").distinct()
     slots = bloom.slots_for(total_nodes)
-    probed = bloom.probed(signatures.select("node", "runs"), F.col("node"), bloom.filter_of(candidates, slots), slots)
-    sets = kept(probed.where("_maybe AND node IS NOT NULL").groupBy("node").agg(F.any_value("runs").alias("runs")), "sets")
-
-    links = spark.createDataFrame([], "node binary, links long, root binary")
-    labels = links
-    first, later = F.col("band") < FIRST_BANDS, F.col("band") >= FIRST_BANDS
-    for wave, (chosen, least_texts, deal) in enumerate([(first, 2, _blocks), (later, 2, _blocks), (F.lit(True), BLOCK + 1, _rest)]):
-        labelled = members.where(chosen).join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        buckets = (
-            labelled.groupBy("band", "hash")
-            .agg(
-                F.count("*").alias("texts"),
-                F.bit_xor(F.xxhash64("node")).alias("same"),
-                F.max_by("node", F.struct(F.coalesce("links", F.lit(0)), "node")).alias("best"),
-                (F.min("root") != F.max("root")).alias("apart"),
-            )
-            .where(F.col("apart") & (F.col("texts") >= least_texts))
-        )
-        if buckets.isEmpty():
-            continue
-        dealt = deal(labelled, buckets, bands * total_nodes).join(sets, "node")
-        found = dealt.groupBy("band", "hash", "part", "other").applyInArrow(
-            lambda table: _linked(table, percent), "node binary, links long, root binary"
-        )
-        links = links.unionByName(kept(found, f"links-{wave}"))
-        partners = links.groupBy("node").agg(F.sum("links").alias("links"))
-        labels = kept(components(links.select("node", "root")).join(partners, "node"), f"labels-{wave}")
+    candidates = bloom.filter_of(members.select("node"), slots)
+    probed = bloom.probed(signatures.where("node IS NOT NULL").select("node", "runs"), F.col("node"), candidates, slots)
+    sets = kept(probed.where("_maybe").groupBy("node").agg(F.any_value("runs").alias("runs")), "sets")
+
+    def links(dealt: DataFrame, name: str) -> DataFrame:
+        blocks = dealt.join(sets, "node").groupBy("band", "hash", "part", "other")
+        return kept(blocks.applyInArrow(lambda table: _linked(table, percent), "node binary, root binary"), name)
+
+    labels = components(links(_blocks(members.where(F.col("band") < FIRST_BANDS).drop("texts")), "first-links"))
+    rooted = members.where((F.col("band") >= FIRST_BANDS) | (F.col("texts") > BLOCK)).join(labels, "node", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    several = rooted.groupBy("band", "hash").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    apart = kept(rooted.join(several.select("band", "hash"), ["band", "hash"]), "apart")
+    labels = components(labels.unionByName(links(_rest(apart), "other-links")))
 
     rooted = nodes.select("node", "copies", "least").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    classes = rooted.groupBy("root").agg(F.min("least").alias("component_id"), F.count("*").alias("texts"))
-    named = looked_up(rooted, classes, ["root"], "texts", total_nodes, F.col("node")).select("node", "copies", "component_id")
+    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    named = rooted.join(names, "root").select("node", "copies", "component_id")
     return looked_up(signatures.select("id", "node", "size"), named, ["node"], "copies", total, F.col("id")).select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
