@@ -14,8 +14,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import approximate, journeys, quality, reconcile, runs, snapshots, summaries
-from shoplens.plans import comparison_job, dedup_impact, dedup_table, landed_ingest, summary_job, upserts
+from shoplens.operators import approximate, journeys, paths, quality, reconcile, runs, snapshots, summaries
+from shoplens.plans import comparison_job, corrections, dedup_impact, dedup_table, landed_ingest, summary_job, upserts, user_sketches
 from shoplens.sinks import files, run_record, sized_csv
 from shoplens.sources import landed_csv, run_records, tables
 from shoplens.storage import fresh_dir
@@ -424,3 +424,35 @@ def user_activity_upsert(spark: SparkSession, root: str) -> DataFrame:
     events = tables.shop_events(spark, root)
     upserts.merge_in_batches(spark, out, events, upserts.merge_user_activity)
     return upserts.read_user_activity(spark, out)
+
+
+# What users do in order and at the same time.
+
+def ordered_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and product viewed: how far from view to purchase the user got in order, within a day."""
+    return paths.ordered_funnel(tables.shop_events(spark, root))
+
+
+def peak_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Per country and day: visits, and the most that were open in one second."""
+    return paths.peak_visitors(tables.shop_events(spark, root))
+
+
+def time_to_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Share of viewers who still haven't bought some days after their first view."""
+    return paths.time_to_purchase(tables.shop_events(spark, root))
+
+
+def corrected_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per event date and category, kept right quarter by quarter as late and corrected events arrive."""
+    home = fresh_dir(spark, "corrected-revenue")
+    upserts.merge_in_batches(spark, home, tables.shop_events(spark, root), corrections.apply_arrivals, days_per_batch=92)
+    return corrections.read_corrected_revenue(spark, home)
+
+
+def user_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """For each two months, about how many users were active in each, both and either, from daily summaries."""
+    home = fresh_dir(spark, "daily-users")
+    user_sketches.add_daily_users(tables.shop_events(spark, root), home)
+    pairs = user_sketches.user_overlap(spark.read.parquet(home), F.trunc("day", "month"))
+    return pairs.withColumnsRenamed({"first": "first_month", "second": "second_month"})

@@ -1,48 +1,67 @@
-"""Exact money arithmetic in integer cents.
+"""Exact money arithmetic.
 
-Prices arrive as doubles with two decimals. Summing doubles gives results that
-change with the order of addition, so with the partitioning. Sums here turn
-each price into whole cents (a bigint), add exactly, and convert to a double
-once per group, so every partitioning gives the same bits. Integer sums also
-stay in Spark's fast fixed-width aggregation buffers.
+Summing doubles gives results that change with the order of addition, so with
+the partitioning. Sums here are exact: prices in whole cents, as nearly all are,
+add up as integers, which stay in Spark's fast fixed-width aggregation buffers,
+and all others as decimals with twelve places. A total that doesn't fit raises
+an error; NaN and infinities aren't prices and count as missing.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Exact totals between aggregations.
+TOTAL_TYPE = "decimal(38,12)"
+# One digit less, so that the sum of two keeps all places.
+_ADDEND_TYPE = "decimal(37,12)"
 # Reconciliation compares values as written, with ten decimals of headroom.
 COMPARE_TYPE = "decimal(38,10)"
+#: Below this, a double still tells neighbouring cents apart.
+LARGEST_IN_CENTS = 1e13
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def cents(price: Column | str) -> Column:
-    """Price in whole cents, rounded to the nearest cent; NaN, infinities and overflow give NULL."""
-    return F.rint(_col(price) * 100).try_cast("bigint")
+def finite(price: Column | str) -> Column:
+    """The price, NULL if it is NaN or infinite."""
+    p = _col(price)
+    return F.when(F.abs(p) < float("inf"), p)
+
+
+def exact_total(price: Column | str) -> Column:
+    """Exact sum of the non-null prices as a decimal, NULL when there are none."""
+    p = _col(price)
+    cents = F.rint(p * 100)
+    whole = (F.abs(p) < LARGEST_IN_CENTS) & (cents / 100 == p)
+    in_cents = F.sum(F.when(whole, cents.cast("bigint"))).cast("decimal(20,0)") * F.lit(Decimal("0.01"))
+    others = F.sum(F.when(~whole, finite(p).cast(TOTAL_TYPE)))
+    return added(in_cents.cast(TOTAL_TYPE), others)
 
 
-def sum_cents(price: Column | str) -> Column:
-    """Exact sum of the non-null prices in cents (bigint), NULL when there are none."""
-    return F.sum(cents(price))
+def added(a: Column, b: Column) -> Column:
+    """The sum of two exact totals, NULL only when both are."""
+    return F.coalesce(a.cast(_ADDEND_TYPE) + b.cast(_ADDEND_TYPE), a, b)
 
 
-def money(total_cents: Column | str) -> Column:
-    """A cent total as the double nearest to its exact decimal value."""
-    return (_col(total_cents).cast("decimal(38,0)") / 100).cast("double")
+def money(total: Column | str) -> Column:
+    """An exact total as the nearest double."""
+    return _col(total).cast("double")
 
 
 def exact_sum(price: Column | str) -> Column:
     """Exact sum of the non-null prices as a double, NULL when there are none."""
-    return money(sum_cents(price))
+    return money(exact_total(price))
 
 
 def exact_mean(price: Column | str) -> Column:
     """Exact sum divided by the count of non-null prices, NULL when none."""
-    return F.try_divide(exact_sum(price), F.count(cents(price)))
+    return F.try_divide(exact_sum(price), F.count(finite(price)))
 
 
 def within_cent(left: Column | str, right: Column | str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.money import sum_cents
+from shoplens.functions.money import exact_total
 from shoplens.functions.parse import epoch_micros, strict_timestamp
 
 # Documented domains of the event log.
@@ -121,7 +121,7 @@ def summary_invariants_check(events: DataFrame) -> DataFrame:
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").alias("users"),
-        sum_cents("price").alias("rev"),
+        exact_total("price").alias("rev"),
     )
     gid = F.col("gid")
     checks = sets.agg(
@@ -137,8 +137,7 @@ def summary_invariants_check(events: DataFrame) -> DataFrame:
         "stack(4,"
         " 'country_events', CAST(country_events AS DOUBLE), CAST(total AS DOUBLE), country_events = total,"
         " 'category_events', CAST(category_events AS DOUBLE), CAST(total AS DOUBLE), category_events = total,"
-        " 'revenue', CAST(CAST(country_rev AS DECIMAL(38,0)) / 100 AS DOUBLE),"
-        " CAST(CAST(category_rev AS DECIMAL(38,0)) / 100 AS DOUBLE), country_rev = category_rev,"
+        " 'revenue', CAST(country_rev AS DOUBLE), CAST(category_rev AS DOUBLE), country_rev = category_rev,"
         " 'users', CAST(max_country_users AS DOUBLE), CAST(all_users AS DOUBLE), max_country_users <= all_users"
         ") AS (check_name, left_value, right_value, passed)"
     )

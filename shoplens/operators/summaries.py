@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.money import cents, exact_mean, exact_sum, money, sum_cents
+from shoplens.functions.money import exact_mean, exact_sum, exact_total, money
 from shoplens.functions.parse import strict_date, strict_timestamp
 
 
@@ -90,7 +90,7 @@ def country_category_sets(events: DataFrame) -> DataFrame:
     folding in a zero row, which costs one small shuffle of the summary rows.
     """
     cubed = events.cube("country", "category").agg(
-        F.grouping_id().alias("gid"), events_count(), unique_users(), sum_cents("price").alias("rev")
+        F.grouping_id().alias("gid"), events_count(), unique_users(), exact_total("price").alias("rev")
     )
     level = (
         F.when(F.col("gid") == 0, "country_category")
@@ -126,21 +126,21 @@ def product_summary(events: DataFrame) -> DataFrame:
         F.count_if(is_purchase).alias("purchases"),
         unique_users(),
         revenue(),
-        money(F.sum(F.when(is_purchase, cents("price")))).alias("purchase_revenue"),
+        money(exact_total(F.when(is_purchase, F.col("price")))).alias("purchase_revenue"),
     )
 
 
 def top_products_by_revenue(events: DataFrame, n: int = 100) -> DataFrame:
     """The n products with the highest purchase revenue, ties by product id.
 
-    Ranking uses the exact sum in cents, so equal revenues tie exactly.
+    Ranking uses the exact sum, so equal revenues tie exactly.
     """
     per_product = (
         events.where(
             (F.col("event_type") == "purchase") & F.col("product_id").isNotNull() & F.col("price").isNotNull()
         )
         .groupBy("product_id")
-        .agg(sum_cents("price").alias("rev"), F.count(F.lit(1)).alias("purchases"))
+        .agg(exact_total("price").alias("rev"), F.count(F.lit(1)).alias("purchases"))
     )
     order = [F.desc("rev"), F.asc("product_id")]
     top = per_product.orderBy(*order).limit(n)
@@ -195,7 +195,7 @@ def monthly_category_revenue(events: DataFrame) -> DataFrame:
     """
     month = F.when(strict_timestamp("event_time").isNotNull(), F.substring("event_time", 1, 7))
     monthly = events.groupBy(month.alias("month"), "category").agg(
-        events_count(), sum_cents("price").alias("rev")
+        events_count(), exact_total("price").alias("rev")
     )
     cat_total = F.sum("rev").over(Window.partitionBy("category"))
     share = F.when(cat_total != 0, money("rev") / money(cat_total))
@@ -218,7 +218,7 @@ def user_activity(events: DataFrame) -> DataFrame:
         .agg(
             events_count(),
             F.count_if(is_purchase).alias("purchases"),
-            F.sum(F.when(is_purchase, cents("price"))).alias("rev"),
+            exact_total(F.when(is_purchase, F.col("price"))).alias("rev"),
             F.min(ts).alias("first_event"),
             F.max(ts).alias("last_event"),
         )

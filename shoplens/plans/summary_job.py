@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.modes import mode_of
-from shoplens.functions.money import cents, money
+from shoplens.functions.money import exact_total, finite, money
 from shoplens.sinks.files import list_names, overwrite_parquet
 from shoplens.sinks.run_record import effective_settings, pack_record, write_record
 from shoplens.sources.landed_csv import read_event_csv, typed_events
@@ -37,8 +37,8 @@ def full_summary(events: DataFrame) -> DataFrame:
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").alias("unique_users"),
-        F.sum(cents("price")).alias("rev"),
-        F.count(cents("price")).alias("priced"),
+        exact_total("price").alias("rev"),
+        F.count(finite("price")).alias("priced"),
     )
     gid = F.col("gid")
     dimension = F.when(gid == 1, "country").when(gid == 2, "category").otherwise("total")

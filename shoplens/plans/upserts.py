@@ -12,7 +12,7 @@ distinct (event_date, country, user_id) members. They are stored append-only:
 each merge writes only the members new to their key, into its own folder
 partitioned by event month, so no merge rewrites earlier members, and the
 lookup of earlier members reads only the event months the batch touches.
-Money is kept as exact integer cents between merges.
+Money is kept as exact decimals between merges.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.money import cents, money
+from shoplens.functions.money import added, exact_total, money
 from shoplens.functions.parse import strict_date
 from shoplens.sinks.versioned import VersionedTable
 from shoplens.storage import fresh_dir
@@ -50,11 +50,6 @@ def _null_safe_on(keys: list[str], left: str, right: str) -> Column:
     return cond
 
 
-def _add(a: Column, b: Column) -> Column:
-    """Sum of two nullable amounts that is NULL only when both are NULL."""
-    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
-
-
 def merge_daily_summary(spark: SparkSession, root: str, rows: DataFrame, batch_id: str | None = None) -> bool:
     """Merges event rows into the per-day, per-country summary. Returns False if the batch is in it already."""
     table = VersionedTable(spark, root)
@@ -63,7 +58,7 @@ def merge_daily_summary(spark: SparkSession, root: str, rows: DataFrame, batch_i
         return False
     rows = rows.withColumn("event_date", strict_date("event_time"))
     delta = rows.groupBy(*DAY_KEYS).agg(
-        F.count(F.lit(1)).alias("events"), F.sum(cents("price")).alias("rev")
+        F.count(F.lit(1)).alias("events"), exact_total("price").alias("rev")
     )
     batch_members = rows.where(F.col("user_id").isNotNull()).select(*DAY_KEYS, "user_id").distinct()
     version = table.latest_version()
@@ -72,7 +67,7 @@ def merge_daily_summary(spark: SparkSession, root: str, rows: DataFrame, batch_i
     summary = table.read("summary")
     if summary is None:
         new_members = batch_members
-        summary = spark.createDataFrame([], "event_date date, country string, events bigint, unique_users bigint, rev bigint")
+        summary = spark.createDataFrame([], "event_date date, country string, events bigint, unique_users bigint, rev decimal(38,12)")
     else:
         touched = [r[0] for r in delta.select(_event_month()).distinct().collect()]
         earlier = spark.read.parquet(members_root).where(F.col("merge") < next_version)
@@ -95,7 +90,7 @@ def merge_daily_summary(spark: SparkSession, root: str, rows: DataFrame, batch_i
             *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in DAY_KEYS],
             (F.coalesce(F.col("s.events"), F.lit(0)) + F.coalesce(F.col("d.events"), F.lit(0))).alias("events"),
             (F.coalesce(F.col("s.unique_users"), F.lit(0)) + F.coalesce(F.col("d.new_users"), F.lit(0))).alias("unique_users"),
-            _add(F.col("s.rev"), F.col("d.rev")).alias("rev"),
+            added(F.col("s.rev"), F.col("d.rev")).alias("rev"),
         )
         table.commit({"summary": merged}, [*applied, batch_id], next_version)
     finally:
@@ -123,7 +118,7 @@ def merge_user_activity(spark: SparkSession, root: str, rows: DataFrame, batch_i
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(is_purchase).alias("purchases"),
-            F.sum(F.when(is_purchase, cents("price"))).alias("spend"),
+            exact_total(F.when(is_purchase, F.col("price"))).alias("spend"),
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
         )
@@ -138,7 +133,7 @@ def merge_user_activity(spark: SparkSession, root: str, rows: DataFrame, batch_i
             "user_id",
             (F.coalesce(c("s.events"), F.lit(0)) + F.coalesce(d("d.events"), F.lit(0))).alias("events"),
             (F.coalesce(c("s.purchases"), F.lit(0)) + F.coalesce(d("d.purchases"), F.lit(0))).alias("purchases"),
-            _add(c("s.spend"), d("d.spend")).alias("spend"),
+            added(c("s.spend"), d("d.spend")).alias("spend"),
             F.least(c("s.first_seen"), d("d.first_seen")).alias("first_seen"),
             F.greatest(c("s.last_seen"), d("d.last_seen")).alias("last_seen"),
         )

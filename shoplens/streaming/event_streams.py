@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.money import cents, money
+from shoplens.functions.money import exact_total, finite, money
 from shoplens.functions.parse import epoch_micros, strict_timestamp
 from shoplens.operators.quality import CONTENT_COLUMNS
 from shoplens.sinks.files import list_names
@@ -73,8 +73,8 @@ def country_summary_stream(events: DataFrame, partials_dir: str, checkpoint: str
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("country", "user_id").agg(
             F.count(F.lit(1)).alias("events"),
-            F.sum(cents("price")).alias("rev"),
-            F.count(cents("price")).alias("priced"),
+            exact_total("price").alias("rev"),
+            F.count(finite("price")).alias("priced"),
         )
         partial.write.mode("overwrite").parquet(_batch_path(partials_dir, batch_id))
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from shoplens.functions import display
 from shoplens.functions.modes import mode_of
-from shoplens.functions.money import within_cent
+from shoplens.functions.money import exact_mean, exact_sum, within_cent
 from shoplens.functions.parse import parse_long, parse_price, strict_timestamp
 from shoplens.operators import reconcile, runs
 
@@ -99,3 +101,17 @@ def test_reconciliation_cases(spark):
 def test_within_cent_uses_written_values(spark):
     df = spark.createDataFrame([(10.0, 10.01), (100.0, 100.01), (1.0, 1.0099), (None, None), (1.0, None)], "a double, b double")
     assert [r[0] for r in df.select(within_cent("a", "b")).collect()] == [False, False, True, True, False]
+
+
+def test_money_sums_are_exact(spark):
+    def total(*prices):
+        return spark.createDataFrame([(float(p),) for p in prices], "p double").repartition(3).select(exact_sum("p")).first()[0]
+
+    assert total(*[0.004] * 1_000) == 4.0
+    assert total(1e17, 0.25, -0.1, 3) == 100000000000000003.15
+    assert total(*[0.1] * 30, 1e13, -1e13, 0.001) == 3.001
+    assert total("nan", "inf") is None and total("nan", 2) == 2.0
+    with pytest.raises(ArithmeticException):
+        total(1e30)
+    means = spark.createDataFrame([(0.005,), (None,), (float("nan"),), (0.01,)], "p double").select(exact_mean("p"))
+    assert means.first()[0] == 0.0075
