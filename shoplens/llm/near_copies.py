@@ -12,9 +12,10 @@ the linked texts, never the pairs. No bucket is cut short. Only texts that share
 a bucket are moved.
 
 A text of fewer words than an n-gram has one n-gram of all its words. A text
-without words, or null, has no links. Rows that repeat an id count as copies if
-their texts are alike; rows with a null id have no class of their own. An empty
-table gives an empty result.
+without words, or null, has no links. Texts of any length count whole. Links
+belong to texts, not to ids: rows that repeat an id each get those of their own
+text. Rows with a null id have no class of their own. An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -92,13 +93,16 @@ def _links(table: pa.Table, n: int, similarity: float) -> pa.Table:
 
     Of two texts that share several buckets only the first bucket counts the link.
     """
-    ids, copies = table["id"].combine_chunks(), table["copies"].to_numpy()
+    ids, keys, copies = table["id"].combine_chunks(), table["key"].to_numpy(), table["copies"].to_numpy()
     band, low, high = (table[c][0].as_py() for c in ("band", "low", "high"))
     flat, offsets = wordhash.text_bytes(table["text"])
     grams, counts = wordhash.ngrams(*wordhash.words(flat, offsets), n)
     ends = np.cumsum(counts)
     begins = np.minimum(ends - counts, max(len(grams) - 1, 0))
-    real = np.add.reduceat(grams, begins).view(np.int64) == table["key"].to_numpy()
+    # an id may have come with another row's text, or with the same text twice
+    right = np.flatnonzero(np.add.reduceat(grams, begins).view(np.int64) == keys)
+    real = np.zeros(len(ids), dtype=bool)
+    real[right[np.unique(keys[right], return_index=True)[1]]] = True
     owner = np.repeat(np.arange(len(ids)), counts)
 
     distinct = np.unique(np.stack([grams, owner.astype(np.uint64)]), axis=1) if len(ids) > 2 else None
@@ -144,7 +148,7 @@ def _links(table: pa.Table, n: int, similarity: float) -> pa.Table:
             break
         root = near
     some = np.flatnonzero(linked.any(axis=1))
-    return pa.table({"id": ids.take(some), "links": (linked @ copies)[some].astype(np.int64), "root": ids.take(root[some])})
+    return pa.table({"key": keys[some], "links": (linked @ copies)[some].astype(np.int64), "root": keys[root[some]]})
 
 
 def near_copy_classes(
@@ -163,7 +167,6 @@ def near_copy_classes(
     """
     spark = docs.sparkSession
     bands, rows = bands_for(similarity, recall)
-    id_type = docs.schema[id_col].dataType.simpleString()
 
     @F.arrow_udf("struct<key:long,check:long,bands:array<long>>")
     def sketch(texts: pa.Array) -> pa.Array:
@@ -182,7 +185,7 @@ def near_copy_classes(
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands"))
     )
     banded = texts.select("id", "key", "copies", F.posexplode("bands").alias("band", "hash"))
-    buckets = banded.groupBy("band", "hash").agg(F.count("*").alias("texts"), F.bit_xor(F.xxhash64("id")).alias("members"))
+    buckets = banded.groupBy("band", "hash").agg(F.count("*").alias("texts"), F.bit_xor(F.xxhash64("key")).alias("members"))
     # buckets with the same texts need comparing once
     needed = (
         buckets.where("texts > 1").groupBy("texts", "members").agg(F.min(F.struct("band", "hash")).alias("b")).select("b.*", "texts")
@@ -207,24 +210,17 @@ def near_copy_classes(
             F.transform("buckets", lambda b: F.struct(b["band"].alias("band"), b["hash"].alias("hash"))).alias("buckets"),
         )
     )
-    units.groupBy("band", "hash", "low", "high").applyInArrow(compare, f"id {id_type}, links long, root {id_type}").write.parquet(
+    units.groupBy("band", "hash", "low", "high").applyInArrow(compare, "key long, links long, root long").write.parquet(
         f"{stored}/links"
     )
     links = spark.read.parquet(f"{stored}/links")
 
-    roots = components(links.select("id", "root")).withColumnRenamed("node", "id")
-    partners = links.groupBy("id").agg(F.sum("links").alias("links"))
-    classes = (
-        texts.drop("bands")
-        .join(roots, "id", "left")
-        .join(partners, "id", "left")
-        .select(
-            "key",
-            "check",
-            F.coalesce("root", "id").alias("class_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-    )
+    roots = components(links.select("key", "root")).withColumnRenamed("node", "key")
+    partners = links.groupBy("key").agg(F.sum("links").alias("links"))
+    rooted = texts.drop("bands").join(roots, "key", "left").join(partners, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    names = rooted.groupBy("root").agg(F.min("id").alias("class_id"))
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    classes = rooted.join(names, "root").select("key", "check", "class_id", n_links.alias("n_links"))
     return sketches.join(classes, ["key", "check"], "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
