@@ -240,11 +240,11 @@ def test_piece_codec_and_token_counts(docs, none, texts):
     codec = piece_codec.Codec(table)
     whole = [*texts.values(), "a\nb", "a b", " a", "a  b \n\n\tc\r\n ", "   ", "\n", "漢\n 😀"]
     want = [len(codec.best(" " + t)) // 4 if t else 0 for t in whole]
-    assert [len(codec.encode(t)) // 4 for t in whole] == want
+    assert [len(ids) // 4 for ids in codec.encode(whole)] == want
     assert token_counts.count_tokens(pa.array([*whole, None]), token_counts.PieceTable(table)).tolist() == [*want, 0]
     spanning = replace(table, texts=("a\nb", *table.texts[1:]), weights=(-1, *table.weights[1:]))
     few = pa.array(["xa\nb c", "a\nb", "", "a b"])
-    want = [len(piece_codec.Codec(spanning).encode(t)) // 4 for t in few.to_pylist()]
+    want = [len(ids) // 4 for ids in piece_codec.Codec(spanning).encode(few.to_pylist())]
     assert token_counts.count_tokens(few, token_counts.PieceTable(spanning)).tolist() == want
     assert piece_codec.with_piece_ids(none).count() == 0
 
@@ -314,3 +314,25 @@ def test_scorers_without_labels(spark, docs):
     for scorer in (toxicity.toxicity_scorer, compression_quality.quality_scorer):
         scores = {r[0] for r in docs.select(scorer(spark, unlabelled)(docs.text)).collect()}
         assert scores == {0.5}
+
+
+def test_near_copies_of_repeated_ids(spark):
+    base = [f"w{i}" for i in range(100)]
+    text, near = " ".join(base), " ".join(base[1:])
+    rows = [(1, text), (1, text), (2, near), (3, "something else entirely, with no link at all"), (2, "other words stand here under the same id")]
+    got = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2), (1, 1, 2), (2, 1, 2), (2, 2, 0), (3, 3, 0)]
+
+
+def test_words_encoded_together(monkeypatch):
+    """New words side by side get the ids that they get one by one, whatever is remembered."""
+    table = pieces.read_pieces(pieces.model_path())
+    monkeypatch.setattr(piece_codec, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(piece_codec, "TOGETHER", 7)
+    monkeypatch.setattr(piece_codec, "SLICE_CHARACTERS", 40)
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("etaoin shrdlu éß漢\U0001f600\t\n", k=rng.randint(0, 90))) for _ in range(200)] + ["", "a" * 300]
+    codec, alone = piece_codec.Codec(table), piece_codec.Codec(table)
+    want = [b"".join(alone.best(w) for w in piece_codec.WORD_CUT.findall(" " + t)) if t else b"" for t in texts]
+    assert codec.encode(texts) == want
+    assert [codec.decode(np.frombuffer(ids, dtype=np.int32)) for ids in want] == texts
