@@ -37,10 +37,11 @@ def powers(base: int, length: int) -> np.ndarray:
     """base ** 0, base ** 1, ... modulo 2 ** 64, at least `length` of them."""
     have = _powers.get(base)
     if have is None or len(have) < length:
-        steps = np.full(1 << length.bit_length(), base, dtype=np.uint64)
+        kept = length <= 4 * CHUNK_BYTES
+        steps = np.full(1 << length.bit_length() if kept else length, base, dtype=np.uint64)
         steps[0] = 1
         have = np.multiply.accumulate(steps)
-        if length <= 4 * CHUNK_BYTES:
+        if kept:
             _powers[base] = have
     return have
 
