@@ -290,17 +290,8 @@ def csv_file_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def run_record_scan(spark: SparkSession, root: str) -> DataFrame:
     """Typed run records, stored with the set-aside non-record files beside them; records read back."""
-    out = fresh_dir(spark, "run_record_scan")
-    parsed_path = f"{out}/parsed"
-    files.overwrite_parquet(run_records.parsed_files(tables.run_files(spark, root)), parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    files.overwrite_parquet(
-        parsed.where(~F.col("is_record")).select("path", "body", run_records.rejection_reason().alias("reason")),
-        f"{out}/rejected",
-    )
-    records = parsed.where("is_record").drop("is_record", "body")
-    files.overwrite_parquet(records, f"{out}/records")
-    return spark.read.parquet(f"{out}/records")
+    stored = run_records.stored_files(tables.run_files(spark, root), fresh_dir(spark, "run_record_scan"))
+    return stored.where("is_record").drop("is_record", "body", "reason")
 
 
 def run_record_unnest(spark: SparkSession, root: str) -> DataFrame:
@@ -320,7 +311,7 @@ def rejected_run_files(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Key-by-key comparison of each workload's newest local and cluster (else yarn) records."""
-    return snapshots.snapshot_reconcile(run_records.records(tables.run_files(spark, root)))
+    return snapshots.snapshot_reconcile(run_record_scan(spark, root))
 
 
 # Reports that store their output.

@@ -59,16 +59,11 @@ def snapshot_reconcile(records_df: DataFrame) -> DataFrame:
     paths tags each summary row as the baseline or candidate side.
     """
     pairs = record_pairs(records_df)
-    paths = pairs.select("workload", F.col("baseline.path").alias("path"), F.lit(True).alias("is_left")).unionByName(
-        pairs.select("workload", F.col("candidate.path").alias("path"), F.lit(False).alias("is_left"))
+    sides = F.array(
+        F.struct("baseline.path", F.lit(True).alias("is_left")), F.struct("candidate.path", F.lit(False).alias("is_left"))
     )
-    flat = unnest(records_df).join(paths, "path").select(
-        "workload", "is_left", "dimension", "group_key", F.lit(1).cast("bigint").alias("n"),
-        "events", "unique_users", "revenue",
-    )
-    left = flat.where(F.col("is_left")).drop("is_left")
-    right = flat.where(~F.col("is_left")).drop("is_left")
-    return rec.reconcile(left, right, ["workload"])
+    paths = pairs.select("workload", F.inline(sides))
+    return rec.reconcile(unnest(records_df).join(paths, "path").withColumn("n", F.lit(1)), ["workload"])
 
 
 def comparison_rows(records_df: DataFrame) -> DataFrame:

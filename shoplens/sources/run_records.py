@@ -52,10 +52,43 @@ SCALARS = {
 }
 
 
+MEASURES = ["events", "unique_users", "revenue", "avg_price"]
+#: All fields as text, to be cast later; JSON's own rules only, without the parser's leniencies.
+TEXT_FIELDS = (
+    ", ".join(f"{name} string" for name in SCALARS)
+    + ", effective_config map<string,string>"
+    + ", by_country array<struct<" + ",".join(f"{f.name}:string" for f in COUNTRY_ITEM) + ">>"
+    + ", by_category array<struct<" + ",".join(f"{f.name}:string" for f in CATEGORY_ITEM) + ">>"
+)
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _get(v: Column, field: str, type_name: str) -> Column:
     return F.try_variant_get(v, f"$.{field}", type_name)
 
 
+def _last_values(pairs: Column) -> Column:
+    """A map whose repeated keys are reduced to their last value."""
+    keys = F.map_keys(pairs)
+    later = F.reverse(keys)
+    last = F.filter(F.map_entries(pairs), lambda e, i: F.array_position(later, e["key"]) == F.size(keys) - i)
+    return F.map_from_entries(last)
+
+
+def _with_repeated_names(body: Column) -> Column:
+    """VARIANT of an object that repeats a field name, whose last value counts; NULL for invalid text.
+
+    VARIANT values can't hold such an object, so its known fields are read by
+    schema and written anew. As in :func:`classify_files`, only a single value
+    is valid both in an array and in an object.
+    """
+    in_array = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), "body map<string,string>", STRICT_JSON)
+    fields = F.from_json(body, TEXT_FIELDS, STRICT_JSON)
+    anew = F.to_json(fields.withField("effective_config", _last_values(fields["effective_config"])))
+    return F.when((F.size(in_array) == 1) & in_object["body"].isNotNull(), F.try_parse_json(anew))
+
+
 def classify_files(files: DataFrame) -> DataFrame:
     """Adds ``doc`` (parsed VARIANT or NULL) and ``is_record`` to (path, body) rows.
 
@@ -66,7 +99,8 @@ def classify_files(files: DataFrame) -> DataFrame:
     """
     in_array = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")))
-    doc = F.when(in_object.isNotNull(), F.try_variant_get(in_array, "$[0]", "variant"))
+    single = F.try_variant_get(in_array, "$[0]", "variant")
+    doc = F.when(in_object.isNotNull(), single).otherwise(_with_repeated_names(F.col("body")))
     is_object = F.schema_of_variant(F.col("doc")).startswith("OBJECT")
     return files.withColumn("doc", doc).withColumn(
         "is_record", F.col("path").endswith(".json") & F.coalesce(is_object, F.lit(False))
@@ -98,6 +132,18 @@ def parsed_files(files: DataFrame) -> DataFrame:
     return c.select("path", "body", "is_record", *[t.alias(n) for t, n in zip(typed, names)])
 
 
+def stored_files(files: DataFrame, path: str) -> DataFrame:
+    """Parses every (path, body) row once and stores it: records typed, all others with body and reason."""
+    parsed = parsed_files(files).withColumns(
+        {
+            "body": F.when(~F.col("is_record"), F.col("body")),
+            "reason": F.when(~F.col("is_record"), rejection_reason()),
+        }
+    )
+    parsed.write.partitionBy("is_record").parquet(path)
+    return files.sparkSession.read.schema(parsed.schema).parquet(path)
+
+
 def rejection_reason() -> Column:
     return F.when(~F.col("path").endswith(".json"), "not_json_file").otherwise("invalid_body")
 
@@ -109,9 +155,12 @@ def rejected_files(files: DataFrame) -> DataFrame:
 
 
 def record_workload(records_df: DataFrame) -> Column:
-    """The record's 'workload' field, else the name of the folder it is in, empty for none."""
+    """The record's 'workload' field, else the second part of its path, as in results/<workload>/<file>.
+
+    In a shorter path it is the folder, and without one it is empty.
+    """
     parts = F.split(F.col("path"), "/")
-    return F.coalesce(F.col("workload"), F.get(parts, F.size(parts) - 2), F.lit(""))
+    return F.coalesce(F.col("workload"), F.get(parts, F.least(F.size(parts) - 2, F.lit(1))), F.lit(""))
 
 
 def read_record_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,36 +183,25 @@ def _regex_escape(text: str) -> str:
 def unnest(records_df: DataFrame) -> DataFrame:
     """One row per record, dimension and key; a key repeated in one array keeps its last element.
 
-    ``posexplode`` keeps array positions, and ``max_by(element, position)``
-    per (path, dimension, key) picks the last; the aggregate is partial per
-    task, so records are never gathered whole.
+    Both arrays are taken apart in one pass with their positions, and
+    ``max_by(element, position)`` per (path, dimension, key) picks the last;
+    the aggregate is partial per task, so records are never gathered whole.
     """
-    country = records_df.select(
-        "path",
-        F.lit("country").alias("dimension"),
-        F.posexplode("by_country").alias("pos", "e"),
-    ).select(
-        "path", "dimension", "pos", F.col("e.country").alias("group_key"),
-        F.struct(
-            F.col("e.events").alias("events"), F.col("e.unique_users").alias("unique_users"),
-            F.col("e.revenue").alias("revenue"), F.col("e.avg_price").alias("avg_price"),
-        ).alias("m"),
-    )
-    category = records_df.select(
-        "path",
-        F.lit("category").alias("dimension"),
-        F.posexplode("by_category").alias("pos", "e"),
-    ).select(
-        "path", "dimension", "pos", F.col("e.category").alias("group_key"),
-        F.struct(
-            F.col("e.events").alias("events"), F.col("e.unique_users").alias("unique_users"),
-            F.col("e.revenue").alias("revenue"), F.lit(None).cast("double").alias("avg_price"),
-        ).alias("m"),
-    )
-    last = country.unionByName(category).groupBy("path", "dimension", "group_key").agg(
+    def items(array: str, key: str) -> Column:
+        def measures(e: Column) -> Column:
+            mean = e["avg_price"] if array == "by_country" else F.lit(None).cast("double")
+            return F.struct(*(e[c].alias(c) for c in MEASURES[:-1]), mean.alias("avg_price"))
+
+        def item(e: Column, i: Column) -> Column:
+            return F.struct(F.lit(key).alias("dimension"), i.alias("pos"), e[key].alias("group_key"), measures(e).alias("m"))
+
+        return F.coalesce(F.transform(array, item), F.array())
+
+    both = F.concat(items("by_country", "country"), items("by_category", "category"))
+    last = records_df.select("path", F.inline(both)).groupBy("path", "dimension", "group_key").agg(
         F.max_by("m", "pos").alias("m")
     )
     return last.select(
         "path", "dimension", "group_key",
-        *[F.col(f"m.{c}").alias(c) for c in ["events", "unique_users", "revenue", "avg_price"]],
+        *[F.col(f"m.{c}").alias(c) for c in MEASURES],
     )

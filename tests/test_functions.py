@@ -87,13 +87,13 @@ def test_reconciliation_cases(spark):
              ("E", 10, 4, 100.0), ("G", 10, 3, 100.0), ("H", 1, 1, None), ("I", 1, 1, 10.01), ("J", 1, 1, None)]
     schema = "group_key string, events bigint, unique_users bigint, revenue double"
 
-    def side(rows):
+    def side(rows, is_left):
         return spark.createDataFrame(rows, schema).select(
-            F.lit("w").alias("workload"), F.lit("country").alias("dimension"), "group_key",
+            F.lit("w").alias("workload"), F.lit("country").alias("dimension"), "group_key", F.lit(is_left).alias("is_left"),
             F.lit(1).cast("bigint").alias("n"), "events", "unique_users", "revenue",
         )
 
-    got = {r.group_key: r.status for r in reconcile.reconcile(side(left), side(right), ["workload"]).collect()}
+    got = {r.group_key: r.status for r in reconcile.reconcile(side(left, True).union(side(right, False)), ["workload"]).collect()}
     assert got == {None: "match", "A": "match", "B": "match", "C": "differs", "D": "differs", "E": "differs",
                    "F": "left_only", "G": "right_only", "H": "match", "I": "differs", "J": "differs"}
 

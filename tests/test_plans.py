@@ -8,6 +8,7 @@ import os
 import re
 import tempfile
 
+from shoplens import catalog
 from shoplens.operators import summaries
 from shoplens.plans import comparison_job, summary_job
 from shoplens.sinks import run_record
@@ -32,6 +33,13 @@ def test_summary_job_scans_input_once_without_python(spark, data_dir):
         assert python_step not in plan
 
 
+def test_reconciliation_reads_each_table_once(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    for report in (catalog.run_pair_reconcile, catalog.run_drift_reconcile):
+        scans = re.findall(r"^Location: .*/(\w+)\.parquet\]", _plan(report(spark, root)), flags=re.M)
+        assert len(scans) == len(set(scans)) and "run_log" in scans
+
+
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(summaries.purchase_revenue_by_country(tables.shop_events(spark, f"{data_dir}/sf0.01")))
     assert "ReadSchema: struct<user_id:bigint,event_type:string,price:double,country:string>" in plan

@@ -140,6 +140,25 @@ def test_only_a_single_object_is_a_record(spark):
     assert run_records.rejected_files(files).count() == len(bodies) - 2
 
 
+def test_repeated_field_names(spark):
+    # Made-up bodies of one object each; the last two are damaged.
+    item = '{"country": "DE", "events": 1, "events": 2, "revenue": 1.5}'
+    bodies = ['{"mode": "local", "mode": "yarn", "total_rows": 7, "run_seq": 3}',
+              '{"mode": "local", "effective_config": {"a": "1", "b": "2", "a": "3"}, "by_country": [' + item + "]}",
+              '{"mode": "local", "mode": "yarn"} trailing', "{'mode': 'local', 'mode': 'yarn'}"]
+    files = spark.createDataFrame([(f"{i}.json", b) for i, b in enumerate(bodies)], "path string, body string")
+    first, second = sorted(run_records.records(files).collect(), key=lambda r: r.path)
+    assert (first.mode, first.total_rows, first.run_seq, first.by_country) == ("yarn", 7, 3, None)
+    assert second.effective_config == {"a": "3", "b": "2"}
+    assert [tuple(c) for c in second.by_country] == [("DE", 2, None, 1.5, None)]
+
+
+def test_workload_of_a_path(spark):
+    paths = {"results/w/local_1.json": "w", "results/w/old/local_1.json": "w", "w/local_1.json": "w", "local_1.json": ""}
+    rows = spark.createDataFrame([(p, None) for p in paths], "path string, workload string")
+    assert {r[0]: r[1] for r in rows.select("path", run_records.record_workload(rows)).collect()} == paths
+
+
 def test_comparison_rows_give_both_sides(spark, data_dir, records):
     docs, flat = dict(records), _unnest(records)
     got = catalog.snapshot_comparison_rows(spark, f"{data_dir}/sf0.01").collect()
