@@ -18,8 +18,11 @@ A short line can stand in very many texts, each time with other text around it.
 An anchor with that many pieces has too many to sort together, so its strings
 are dealt out one by one, by a hash of all their bytes: equal ones still meet.
 
-Ids are whole numbers. A null text is empty. Rows with a null id come before all
-others. An empty table gives an empty result.
+Ids may be of any type; those that aren't whole numbers count in the order of a
+hash. Rows with a null id come before all others. Rows that share an id, or have
+none, are texts of their own, in the order of a hash of their text; rows equal in
+both lose and keep the same bytes. A null text is empty. An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -29,8 +32,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.llm import slots as bloom
 from shoplens.llm import wordhash
@@ -49,6 +53,7 @@ ANCHOR_PIECES = SHARD_BYTES // (2 * LENGTH - ANCHOR)
 #: Pieces that are taken apart into strings at a time.
 SPLIT_PIECES = 4_096
 PLACE_BITS = 31
+WHOLE_NUMBERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 def runs(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -235,10 +240,23 @@ def _in_filter(anchor: np.ndarray, filled: np.ndarray, slots: int) -> np.ndarray
     return (filled[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
+def _order_number(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """A number that puts texts in the order of their ids; those without one come first, spread by a hash."""
+    given = F.col(id_col)
+    known = given.cast("long") if isinstance(docs.schema[id_col].dataType, WHOLE_NUMBERS) else F.xxhash64(given)
+    return F.coalesce(known, F.pmod(F.xxhash64(F.lit("no id"), text_col), F.lit(1 << 32)) + F.lit(-(1 << 63)))
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's id with n_bytes, n_removed, n_spans and the bytes left."""
     spark = docs.sparkSession
-    rows = docs.select(F.coalesce(F.col(id_col), F.lit(-(1 << 63))).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(
+        _order_number(docs, id_col, text_col).alias("id"),
+        F.col(text_col).alias("text"),
+        # tells rows with the same id apart
+        F.shiftright(F.xxhash64(text_col), 32).alias("copy"),
+        F.col(id_col).alias("given_id"),
+    )
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     wanted = SLOTS_PER_ANCHOR * total * 2 // (LENGTH - ANCHOR + 2)
     slots = min(MAX_SLOTS, max(bloom.MIN_SLOTS, 1 << wanted.bit_length()))
@@ -255,21 +273,18 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # a slot with too many pieces to sort together is marked a second time, `slots` further on
     marks = F.when(F.col("found") > ANCHOR_PIECES, F.array("slot", F.col("slot") + slots)).otherwise(F.array("slot"))
     marked = counted.where("found > 1").select(F.explode(marks).alias("slot"))
-    filled, crowded = np.zeros(slots // 8, dtype=np.uint8), [np.zeros(0, dtype=np.int64)]
+    filled, crowded = np.zeros((2, slots // 8), dtype=np.uint8)
     size = bloom.BITMAP_SLOTS // 8
     for batch in bloom.bitmaps(marked).toArrow().to_batches():  # slots / 4 bytes at most
         for number, bits in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            own, first = np.frombuffer(bits.as_py(), dtype=np.uint8), number * bloom.BITMAP_SLOTS
-            if first < slots:
-                filled[number * size : (number + 1) * size] = own
-            else:
-                crowded.append(np.flatnonzero(np.unpackbits(own, bitorder="little")) + first - slots)
+            half, at = divmod(number * size, slots // 8)
+            (crowded if half else filled)[at : at + size] = np.frombuffer(bits.as_py(), dtype=np.uint8)
     shared = spark.sparkContext.broadcast(filled)
-    shared_crowded = spark.sparkContext.broadcast(np.concatenate(crowded))
+    shared_crowded = spark.sparkContext.broadcast(crowded)
 
     def dealt(held: list[pa.Table]) -> Iterator[pa.RecordBatch]:
         table = _distinct(pa.concat_tables(held))
-        single = np.isin(table["anchor"].to_numpy() & (slots - 1), shared_crowded.value)
+        single = _in_filter(table["anchor"].to_numpy().view(np.uint64), shared_crowded.value, slots)
         yield from table.filter(pa.array(~single)).to_batches()
         yield from _single_strings(table.filter(pa.array(single)))
 
@@ -277,6 +292,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         held, size = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
+            # starts of rows with the same id lie in ranges of their own
+            origin = batch.column(2).to_numpy() << PLACE_BITS
             flat, offsets = wordhash.text_bytes(batch.column(1))
             for a, b in wordhash.slices(offsets):
                 part, inner = flat[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
@@ -284,7 +301,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 chosen = np.flatnonzero(_in_filter(anchor, shared.value, slots))
                 raw = part.tobytes()
                 pieces = [raw[x : y + LENGTH - 1] for x, y in zip(begin[chosen], end[chosen], strict=True)]
-                columns = [anchor[chosen].view(np.int64), ids[a:b][text[chosen]], begin[chosen] - inner[text[chosen]]]
+                columns = [anchor[chosen].view(np.int64), ids[a:b][text[chosen]], begin[chosen] - inner[text[chosen]] + origin[a:b][text[chosen]]]
                 table = pa.table([*map(pa.array, columns), pa.array(pieces, pa.binary())], ["anchor", "id", "start", "piece"])
                 held.append(table)
                 size += table.nbytes
@@ -297,15 +314,17 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = rows.mapInArrow(repeated_pieces, "anchor long, piece binary, id long, start long")
     stays = found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_shard, "id long, first long, end long")
     stored = fresh_dir(spark, "repeated-passages")
-    stays.groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("kept")).write.parquet(stored)
+    copy = F.shiftright("first", PLACE_BITS)
+    span = F.struct(*((F.col(c) - F.shiftleft(copy, PLACE_BITS)).alias(c) for c in ("first", "end")))
+    stays.groupBy("id", copy.alias("copy")).agg(F.collect_list(span).alias("kept")).write.parquet(stored)
 
     @F.arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,left:binary>")
     def cleaned(texts: pa.Array, kept: pa.Array) -> pa.Array:
         return _cleaned(texts, kept, shared.value, slots)
 
     return (
-        rows.join(spark.read.parquet(stored), "id", "left")
-        .select(F.col("id").alias(id_col), cleaned("text", "kept").alias("c"))
+        rows.join(spark.read.parquet(stored), ["id", "copy"], "left")
+        .select(F.col("given_id").alias(id_col), cleaned("text", "kept").alias("c"))
         .select(id_col, "c.*")
     )
 
