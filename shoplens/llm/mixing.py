@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.keys import looked_up
 from shoplens.llm.words import word_count
 from shoplens.sources.tables import table_path
 from shoplens.storage import checkpoint_root
@@ -124,8 +125,8 @@ def multipliers(histogram: DataFrame, sources: DataFrame, max_copies: int = MAX_
             state = _newton_step(histogram, state, max_copies)
         state = state.checkpoint()
         if not state.where(F.col("_miss") >= TOLERANCE).take(1):
-            break
-    return state.drop("_low", "_high", "_miss")
+            return state.drop("_low", "_high", "_miss")
+    raise RuntimeError(f"the mix has not reached its targets after {MAX_ROUNDS * STEPS_A_ROUND} steps")
 
 
 def _shifts(docs: DataFrame, max_copies: int) -> DataFrame:
@@ -177,8 +178,13 @@ def _is_large() -> Column:
     return F.col("_size") > F.col("_mean")
 
 
-def _with_plan(docs: DataFrame, plan: DataFrame, few: bool) -> DataFrame:
-    return docs.join(F.broadcast(plan) if few else plan, F.col("_of").eqNullSafe(F.col("_source")))
+def _with_plan(docs: DataFrame, plan: DataFrame, sources: int, rows: int) -> DataFrame:
+    """Documents with their source's plan; beyond a broadcast, large sources are dealt to several tasks."""
+    if sources <= BROADCAST_SOURCES:
+        return docs.join(F.broadcast(plan), F.col("_of").eqNullSafe(F.col("_source")))
+    keyed = plan.withColumn("_key", F.struct(F.col("_source").alias("_of")))  # equal for null sources too
+    found = looked_up(docs.withColumn("_key", F.struct("_of")), keyed, ["_key"], "_rows", rows, F.col("_draw"))
+    return found.where("_tokens IS NOT NULL")
 
 
 def mix_sources(
@@ -191,7 +197,7 @@ def mix_sources(
 ) -> DataFrame:
     """Every row with size, source_size, target, copies and taken (copies * size).
 
-    Input columns with the names of the new ones are replaced.
+    Input columns with the names of the new ones, in any case, are replaced.
     """
     checkpoint_root(docs.sparkSession)
     packed = docs.select(
@@ -204,21 +210,22 @@ def mix_sources(
     totals = histogram.groupBy(F.col("_of").alias("_source")).agg(
         F.sum(F.col("_docs") * F.col("_size")).alias("_tokens"),
         (F.sum(F.col("_docs") * F.col("_size")) / F.greatest(F.sum("_docs"), F.lit(1))).alias("_mean"),
+        F.sum("_docs").alias("_rows"),
     )
     targets = token_targets(cycle_weights(totals, weights), max_copies).checkpoint()
     solved = multipliers(histogram, targets.where("_tokens > 0"), max_copies)
-    few = targets.count() <= BROADCAST_SOURCES
+    known = targets.agg(F.count("*"), F.coalesce(F.sum("_rows"), F.lit(0))).first()
 
     # A document's k-th copy is taken if (k - rate - draw) is at most its source's shift.
     steps = F.transform(
         F.sequence(F.lit(1), F.lit(max_copies)),
         lambda k: F.floor((k - _rate(F.col("_size"), max_copies) - F.col("_draw")) * SHIFT_STEPS),
     )
-    shifts = _shifts(_with_plan(packed.drop("_row"), solved, few).withColumn("_steps", steps), max_copies)
+    shifts = _shifts(_with_plan(packed.drop("_row"), solved, *known).withColumn("_steps", steps), max_copies)
     plan = (
         targets.join(solved.select(F.col("_source").alias("_s"), "_lambda"), F.col("_s").eqNullSafe(F.col("_source")), "left")
         .join(shifts, F.col("_shifted").eqNullSafe(F.col("_source")), "left")
-        .select("_source", "_tokens", "_mean", "_target", "_lambda", "_large_shift", "_small_shift")
+        .select("_source", "_rows", "_tokens", "_mean", "_target", "_lambda", "_large_shift", "_small_shift")
         .checkpoint()
     )
     bound = F.when(_is_large(), F.col("_large_shift")).otherwise(F.col("_small_shift"))
@@ -230,9 +237,9 @@ def mix_sources(
         "copies": F.col("_copies"),
         "taken": F.col("_copies") * F.col("_size"),
     }
-    before = [F.col(f"_row.`{c}`") for c in docs.columns if c not in added]
+    before = [F.col(f"_row.`{c}`") for c in docs.columns if c.lower() not in added]
     return (
-        _with_plan(packed, plan, few)
+        _with_plan(packed, plan, *known)
         .withColumn("_copies", copies.cast("long"))
         .select(*before, *(c.alias(name) for name, c in added.items()))
     )
