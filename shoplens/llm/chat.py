@@ -1,12 +1,15 @@
 """Chat conversations as training windows with a token budget.
 
 Turns are laid end to end in order, and the running total of their tokens says
-which window a turn belongs to: window k takes the turns that start between k
-and k + 1 times `window_tokens`. A window therefore holds whole turns only, and
-no window depends on the one before. It opens with the conversation's system
-turn and with the turns that started in the last `history_tokens` before it.
-These repeats give context but are masked: only assistant turns that are new in
-a window count towards the loss, so each counts once.
+which window a turn belongs to. The conversation's first system turn, repeated in
+every window after its own, and `history_tokens` are taken off `window_tokens`
+first. What is left is the width of a grid over the running total: a window takes
+the turns that end in one cell. If the turn that reaches in from the cell before
+makes them too many, it gets a window to itself. So only a window with a single
+new turn that is too long exceeds the budget, and no window depends on how the
+ones before it were cut. The last turns of the window before, up to
+`history_tokens`, are repeated too. Repeats give context but are masked: only
+assistant turns that are new in a window count towards the loss, so each counts once.
 
 A window's text marks every turn as
 
@@ -49,16 +52,21 @@ def unescape(text: Column) -> Column:
 
 
 def _placed(turns: DataFrame) -> DataFrame:
-    """Adds _before (tokens of earlier turns) and _place (a turn's number from 0) within each conversation."""
+    """Adds _before (tokens of earlier turns), _place (a turn's number from 0) and _system_tokens within each conversation."""
     block = F.floor(F.coalesce("_turn", F.lit(-1)) / BLOCK_TURNS)
     turns = turns.withColumn("_block", block)
-    sums = turns.groupBy("_conv", "_block").agg(F.sum("_tokens").alias("_sum"), F.count("*").alias("_count"))
+    system = F.min(F.when(F.col("_role") == "system", F.struct("_turn", "_text", "_tokens")))
+    sums = turns.groupBy("_conv", "_block").agg(
+        F.sum("_tokens").alias("_sum"), F.count("*").alias("_count"), system["_tokens"].alias("_system")
+    )
     earlier = Window.partitionBy("_conv").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("_conv")
     starts = sums.select(
         F.col("_conv").alias("_c"),
         F.col("_block").alias("_b"),
         F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before"),
         F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_count_before"),
+        F.coalesce(F.min_by("_system", F.when(F.col("_system").isNotNull(), F.col("_block"))).over(whole), F.lit(0)).alias("_system_tokens"),
     )
     inside = Window.partitionBy("_conv", "_block").orderBy("_turn", "_role", "_text")
     running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -83,6 +91,7 @@ def chat_windows(
 ) -> DataFrame:
     """One row per window: conv_id, window, text, repeated and loss.
 
+    `window` is the number of the conversation's tokens before it, which orders its windows;
     `repeated` is the number of leading turns that an earlier window has already;
     `loss` lists the (start, length) in characters of the texts to learn from.
     """
@@ -96,20 +105,31 @@ def chat_windows(
             (word_count(text) + MARK_TOKENS).alias("_tokens"),
         )
     )
-    home = F.floor(F.col("_before") / window_tokens)
-    own = placed.select(
-        "_conv",
-        home.alias("_window"),
-        "_place",
-        (F.col("_role") == "system").alias("_system"),
-        F.concat(F.lit(TURN), escape(F.col("_role")), F.lit("\n")).alias("_head"),
-        escape(F.col("_text")).alias("_body"),
-        (F.col("_role") == "assistant").alias("_learn"),
-        # the last window whose history reaches back to this turn
-        F.floor((F.col("_before") + history_tokens) / window_tokens).alias("_until"),
+    end_at = F.col("_before") + F.col("_tokens")
+    room = F.greatest(F.lit(window_tokens - history_tokens) - F.col("_system_tokens"), F.lit(1))
+    cell = Window.partitionBy("_conv", "_cell")
+    reaches_in = F.col("_before") < F.col("_cell") * F.col("_room")
+    together = Window.partitionBy("_conv", "_cell", "_alone")
+    own = (
+        placed.withColumn("_room", room)
+        .withColumn("_cell", F.floor((end_at - 1) / F.col("_room")))
+        .withColumn("_alone", reaches_in & (F.sum("_tokens").over(cell) > F.col("_room")))
+        .select(
+            "_conv",
+            F.min("_before").over(together).alias("_window"),
+            F.max(end_at).over(together).alias("_next"),
+            "_before",
+            "_place",
+            (F.col("_role") == "system").alias("_system"),
+            F.concat(F.lit(TURN), escape(F.col("_role")), F.lit("\n")).alias("_head"),
+            escape(F.col("_text")).alias("_body"),
+            (F.col("_role") == "assistant").alias("_learn"),
+        )
     )
     turn = F.struct("_place", "_fresh", "_head", "_body", "_learn")
-    spread = own.select("*", F.explode(F.sequence("_window", "_until")).alias("_in")).select(
+    in_history = F.col("_next") - F.col("_before") <= history_tokens
+    windows = F.when(in_history, F.array("_window", "_next")).otherwise(F.array("_window"))
+    spread = own.select("*", F.explode(windows).alias("_in")).select(
         "_conv", F.col("_in").alias("_window"), (F.col("_in") == F.col("_window")).alias("_fresh"), "_place", "_head", "_body", "_learn"
     )
     grouped = (
@@ -117,13 +137,12 @@ def chat_windows(
         .agg(F.sort_array(F.collect_list(turn)).alias("_turns"), F.bool_or("_fresh").alias("_any"))
         .where("_any")  # a window that only repeats has nothing to teach
     )
-    opening = (
-        own.where("_system AND _place = 0").select(F.col("_conv").alias("_c"), F.struct("_place", F.lit(False).alias("_fresh"), "_head", "_body", "_learn").alias("_first"))
-    )
+    repeated = F.struct("_place", F.lit(False).alias("_fresh"), "_head", "_body", "_learn")
+    opening = own.where("_system").groupBy(F.col("_conv").alias("_c")).agg(F.min(repeated).alias("_first"))
     kept = grouped.join(opening, F.col("_conv").eqNullSafe(F.col("_c")), "left").withColumn(
         "_turns",
         F.when(
-            F.col("_first").isNotNull() & (F.col("_turns")[0]["_place"] > 0), F.concat(F.array("_first"), "_turns")
+            F.col("_turns")[0]["_place"] > F.col("_first._place"), F.concat(F.array("_first"), "_turns")
         ).otherwise(F.col("_turns")),
     )
     end = len(END) + 1

@@ -162,6 +162,23 @@ def test_repeated_passages(docs, none, texts):
     assert repeated_passages.without_repeats(none).count() == 0
 
 
+def test_repeated_passages_with_repeated_and_other_ids(spark):
+    # Made-up texts: a passage that two rows with one id and a row without an id share with others.
+    rng = random.Random(11)
+    words = [" ".join(str(rng.random()) for _ in range(16))[:300] for _ in range(3)]
+    rows = [(1, words[1][:30]), (2, words[0] + " more"), (1, words[1][100:200] + words[0]), (None, words[2]), (3, words[2])]
+    for kind in ("long", "string"):
+        typed = [(None if i is None else i if kind == "long" else str(i), text) for i, text in rows]
+        got = repeated_passages.without_repeats(spark.createDataFrame(typed, f"doc_id {kind}, text string")).collect()
+        assert sorted((str(r.doc_id), r.n_bytes) for r in got) == sorted((str(i), len(text)) for i, text in rows)
+        removed = {(str(r.doc_id), r.n_bytes): r.n_removed for r in got if r.n_removed}
+        assert removed[("3", 300)] == 300  # rows without an id come first
+        if kind == "long":
+            assert removed == {("2", 305): 300, ("3", 300): 300}
+        else:
+            assert len(removed) == 2 and set(removed.values()) == {300}
+
+
 def test_a_common_line_is_not_sorted_with_all_its_surroundings(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "ANCHOR_PIECES", 50, raising=False)
     sort = repeated_passages._sorted_shard
@@ -232,6 +249,21 @@ def test_mix_meets_targets(docs, none, spark):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_mix_is_the_same_without_broadcasts(spark, monkeypatch):
+    rows = [(i, " ".join(["w"] * (i * 37 % 90)), ["a", "b", "c", None][min(i % 7, 3)], "x") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, SIZE string")
+    want = Counter(mixing.mix_sources(docs).select("doc_id", "size", "source", "target", "taken").collect())
+    monkeypatch.setattr(mixing, "BROADCAST_SOURCES", 0)
+    assert Counter(mixing.mix_sources(docs).select("doc_id", "size", "source", "target", "taken").collect()) == want
+
+
+def test_a_mix_that_misses_its_targets_is_an_error(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_ROUNDS", 1)
+    monkeypatch.setattr(mixing, "TOLERANCE", -1.0)
+    with pytest.raises(RuntimeError, match="targets"):
+        mixing.mix_sources(docs)
+
+
 def test_piece_codec_and_token_counts(docs, none, texts):
     table = pieces.read_pieces(pieces.model_path())
     encode, decode = piece_codec.piece_functions(docs.sparkSession, table)
@@ -282,6 +314,27 @@ def test_chat_windows_read_back(spark):
     assert chat.chat_windows(turns.limit(0)).count() == 0
 
 
+def test_chat_windows_keep_their_budget(spark):
+    # Made-up turns of a given number of words; one is longer than any window.
+    rng = random.Random(4)
+    sizes = [rng.choice([1, 5, 30, 60, 90]) for _ in range(120)]
+    sizes[50] = 500
+    rows = [(1, t, "system" if t == 3 else "assistant", f"{t} " * n) for t, n in enumerate(sizes)]
+    rows += [(2, t, "user", "word " * 96) for t in range(4)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat.chat_windows(turns, window_tokens=200, history_tokens=40).orderBy("conv_id", "window").collect()
+    fresh = 0
+    for w in windows:
+        parts = [p.split("\n", 1) for p in w.text.split(chat.TURN)[1:]]
+        tokens = [len(body.removesuffix(chat.END + "\n").split()) + chat.MARK_TOKENS for _, body in parts]
+        assert sum(tokens) <= 200 or len(tokens) - w.repeated == 1 and tokens[-1] > 100
+        if w.conv_id == 1 and fresh > 3:
+            assert parts[0][0] == "system"
+        fresh += len(tokens) - w.repeated
+    assert fresh == len(rows)
+    assert [w.repeated for w in windows if w.conv_id == 2] == [0, 0, 0, 0]
+
+
 @pytest.mark.parametrize("scores, column", [(toxicity.toxicity_scores, "toxic"), (compression_quality.compression_scores, "quality")])
 def test_held_out_accuracy(spark, data_dir, scores, column):
     root = os.path.join(data_dir, "sf0.1")
