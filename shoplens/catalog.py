@@ -14,7 +14,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import approximate, journeys, paths, quality, reconcile, runs, snapshots, summaries
+from shoplens.operators import approximate, flows, journeys, levels, paths, quality, reconcile, run_trends, runs, snapshots, summaries
 from shoplens.plans import comparison_job, corrections, dedup_impact, dedup_table, landed_ingest, summary_job, upserts, user_sketches
 from shoplens.sinks import files, run_record, sized_csv
 from shoplens.sources import landed_csv, run_records, tables
@@ -447,3 +447,35 @@ def user_overlap(spark: SparkSession, root: str) -> DataFrame:
     user_sketches.add_daily_users(tables.shop_events(spark, root), home)
     pairs = user_sketches.user_overlap(spark.read.parquet(home), F.trunc("day", "month"))
     return pairs.withColumnsRenamed({"first": "first_month", "second": "second_month"})
+
+
+def next_product_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, the ten products that most users view right after it."""
+    return flows.next_product_suggestions(tables.shop_events(spark, root))
+
+
+def product_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Products ranked by how strongly browsing flows towards them."""
+    return flows.product_flow_rank(tables.shop_events(spark, root))
+
+
+# Price and revenue levels, and trends of runs.
+
+def revenue_by_price_decile(spark: SparkSession, root: str) -> DataFrame:
+    """Per category, how much revenue comes from each tenth of its events by price."""
+    return levels.revenue_by_price_decile(tables.shop_events(spark, root))
+
+
+def revenue_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, the stretches of days on which daily revenue keeps one level."""
+    return levels.revenue_change_points(tables.shop_events(spark, root))
+
+
+def run_slowdowns(spark: SparkSession, root: str) -> DataFrame:
+    """Every run's time per row against the median of earlier runs of its workload and mode."""
+    return run_trends.run_slowdowns(tables.run_log(spark, root))
+
+
+def settings_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per mode and value of a setting, how fast its runs are compared with usual ones."""
+    return run_trends.settings_impact(tables.run_log(spark, root))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import quality, snapshots, summaries
 from shoplens.sources import landed_csv, run_records, tables
-from shoplens.streaming import event_streams, landed_streams
+from shoplens.streaming import browsing, event_streams, landed_streams
 
 from helpers import assert_same_rows, spark_rows
 
@@ -168,3 +168,25 @@ def test_record_stream_keeps_newest_per_mode(spark, data_dir):
     got = landed_streams.read_latest_records(spark, f"{work}/t")
     want = snapshots.newest_records(run_records.records(tables.run_files(spark, f"{data_dir}/sf0.01")))
     assert sorted(spark_rows(got)) == sorted(spark_rows(want.select(got.columns)))
+
+
+def test_purchases_with_views_survive_restarts(spark, data_dir):
+    for folder in ("odd", "sf0.001"):
+        root = f"{data_dir}/{folder}"
+        events = tables.shop_events(spark, root)
+        land, work = _work(), _work()
+        for first, bounds in ((0, QUARTERS[:2]), (2, QUARTERS[2:])):
+            _land_parts(events, land, bounds, first)
+            stream = event_streams.read_event_stream(spark, f"{land}/*", files_per_batch=1)
+            browsing.view_to_purchase_stream(stream, f"{work}/out", f"{work}/checkpoint")
+        assert_same_rows(browsing.read_view_to_purchase(spark, f"{work}/out"), root, browsing.VIEW_TO_PURCHASE_SQL)
+
+
+def test_views_just_inside_and_outside_the_hour(spark):
+    # Made-up events of one user; the last two arrive too late and before they happen.
+    bought = dt.datetime(2024, 1, 1, 12)
+    rows = [(7, "purchase", bought, 5), (7, "view", bought, 9), (8, "view", bought - dt.timedelta(hours=1), 9), (8, "view", bought, 9),
+            (9, "view", bought - dt.timedelta(hours=1, seconds=1), 9), (9, "view", bought, 14 * 86_400 + 1), (9, "view", bought, -1)]
+    log = [(i, 1, kind, product, None, None, None, at.isoformat(), at + dt.timedelta(seconds=late)) for i, (product, kind, at, late) in enumerate(rows)]
+    timely = browsing.timely_events(spark.createDataFrame(log, tables.SHOP_EVENTS_SCHEMA))
+    assert [tuple(r) for r in browsing.purchases_with_views(timely, None, None).collect()] == [(1, 7, bought, 3, 2, 1)]
