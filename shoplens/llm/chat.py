@@ -105,6 +105,7 @@ def chat_windows(
             (word_count(text) + MARK_TOKENS).alias("_tokens"),
         )
     )
+    head, body = F.concat(F.lit(TURN), escape(F.col("_role")), F.lit("\n")).alias("_head"), escape(F.col("_text")).alias("_body")
     end_at = F.col("_before") + F.col("_tokens")
     room = F.greatest(F.lit(window_tokens - history_tokens) - F.col("_system_tokens"), F.lit(1))
     cell = Window.partitionBy("_conv", "_cell")
@@ -120,9 +121,8 @@ def chat_windows(
             F.max(end_at).over(together).alias("_next"),
             "_before",
             "_place",
-            (F.col("_role") == "system").alias("_system"),
-            F.concat(F.lit(TURN), escape(F.col("_role")), F.lit("\n")).alias("_head"),
-            escape(F.col("_text")).alias("_body"),
+            head,
+            body,
             (F.col("_role") == "assistant").alias("_learn"),
         )
     )
@@ -137,8 +137,8 @@ def chat_windows(
         .agg(F.sort_array(F.collect_list(turn)).alias("_turns"), F.bool_or("_fresh").alias("_any"))
         .where("_any")  # a window that only repeats has nothing to teach
     )
-    repeated = F.struct("_place", F.lit(False).alias("_fresh"), "_head", "_body", "_learn")
-    opening = own.where("_system").groupBy(F.col("_conv").alias("_c")).agg(F.min(repeated).alias("_first"))
+    repeated = F.struct("_place", F.lit(False).alias("_fresh"), head, body, F.lit(False).alias("_learn"))
+    opening = placed.where("_role = 'system'").groupBy(F.col("_conv").alias("_c")).agg(F.min(repeated).alias("_first"))
     kept = grouped.join(opening, F.col("_conv").eqNullSafe(F.col("_c")), "left").withColumn(
         "_turns",
         F.when(
