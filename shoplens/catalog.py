@@ -14,8 +14,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import approximate, flows, journeys, levels, paths, quality, reconcile, run_trends, runs, snapshots, summaries
-from shoplens.plans import comparison_job, corrections, dedup_impact, dedup_table, landed_ingest, summary_job, upserts, user_sketches
+from shoplens.operators import approximate, buyers, flows, journeys, levels, paths, quality, reconcile, run_trends, runs, snapshots, summaries
+from shoplens.plans import comparison_job, corrections, dedup_impact, dedup_table, event_store, landed_ingest, month_close, summary_job, upserts, user_sketches
 from shoplens.sinks import files, run_record, sized_csv
 from shoplens.sources import landed_csv, run_records, tables
 from shoplens.storage import fresh_dir
@@ -479,3 +479,24 @@ def run_slowdowns(spark: SparkSession, root: str) -> DataFrame:
 def settings_impact(spark: SparkSession, root: str) -> DataFrame:
     """Per mode and value of a setting, how fast its runs are compared with usual ones."""
     return run_trends.settings_impact(tables.run_log(spark, root))
+
+
+def buyer_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 by how recently, how often and for how much they bought."""
+    return buyers.buyer_scores(tables.shop_events(spark, root))
+
+
+def month_close_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and country: revenue as stored at month end, and what late events and corrections made of it."""
+    home = fresh_dir(spark, "month-close")
+    month_close.event_history(tables.shop_events(spark, root)).write.parquet(f"{home}/history")
+    history = spark.read.parquet(f"{home}/history")
+    month_close.close_months(spark, f"{home}/closed", history)
+    return month_close.changes_since_close(spark, f"{home}/closed", history)
+
+
+def clustered_event_store(spark: SparkSession, root: str) -> DataFrame:
+    """The landed lines as a clean event store, laid out by month and product, and read back."""
+    home = fresh_dir(spark, "event-store")
+    event_store.load_lines(spark, home, tables.event_lines(spark, root))
+    return event_store.stored_events(spark, home)
