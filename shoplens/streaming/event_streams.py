@@ -25,10 +25,20 @@ def _epoch() -> Column:
 
 def read_event_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The event log as a stream of Parquet files (a folder or glob), oldest files first."""
-    reader = spark.readStream.schema(SHOP_EVENTS_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(SHOP_EVENTS_SCHEMA).options(**batch_limits(files_per_batch)).parquet(path)
+
+
+def batch_limits(files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> dict[str, str]:
+    """Options of a file stream that end a micro-batch after so many files or bytes.
+
+    Each micro-batch has a fixed cost. Where files are small, a limit in bytes
+    keeps the number of batches in line with the data instead of with its files.
+    """
+    if files_per_batch and bytes_per_batch:
+        raise ValueError("limit micro-batches by files or by bytes, not by both")
+    if bytes_per_batch:
+        return {"maxBytesPerTrigger": str(bytes_per_batch)}
+    return {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
 
 
 def run_to_end(writer, checkpoint: str) -> None:

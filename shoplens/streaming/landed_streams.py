@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.sinks.files import list_names
 from shoplens.sinks.versioned import VersionedTable
 from shoplens.sources import landed_csv, run_records
-from shoplens.streaming.event_streams import _batch_path, run_to_end
+from shoplens.streaming.event_streams import _batch_path, batch_limits, run_to_end
 
 
 def _relative(path_col, root_uri: str):
@@ -55,7 +55,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def csv_ingest_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str,
-                      files_per_batch: int | None = None) -> None:
+                      files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> None:
     """Loads landed CSV files as they arrive into ``events`` and ``quarantine`` tables.
 
     ``file_name`` is the file's path relative to the landing folder. A line
@@ -64,9 +64,7 @@ def csv_ingest_stream(spark: SparkSession, landing_dir: str, output_dir: str, ch
     """
     root_uri = qualified(spark, landing_dir)
     reader = spark.readStream.format("text").option("recursiveFileLookup", True).option("lineSep", "\n")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.load(landing_dir).select(
+    stream = reader.options(**batch_limits(files_per_batch, bytes_per_batch)).load(landing_dir).select(
         _relative(F.col("_metadata.file_path"), root_uri).alias("file_name"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.col("value").alias("line"),

@@ -190,3 +190,16 @@ def test_views_just_inside_and_outside_the_hour(spark):
     log = [(i, 1, kind, product, None, None, None, at.isoformat(), at + dt.timedelta(seconds=late)) for i, (product, kind, at, late) in enumerate(rows)]
     timely = browsing.timely_events(spark.createDataFrame(log, tables.SHOP_EVENTS_SCHEMA))
     assert [tuple(r) for r in browsing.purchases_with_views(timely, None, None).collect()] == [(1, 7, bought, 3, 2, 1)]
+
+
+def test_small_csv_files_share_a_batch(spark):
+    land, work = _work(), _work()
+    for i in range(6):
+        with open(f"{land}/{i}.csv", "w", encoding="utf-8") as fh:
+            fh.write(f"{i},1,view,1,books,1.00,US,2024-01-01T00:00:00\n")
+    for limit, batches in ((1 << 20, 1), (100, 3)):
+        out = f"{work}/{limit}"
+        landed_streams.csv_ingest_stream(spark, land, out, f"{out}-checkpoint", bytes_per_batch=limit)
+        assert len([n for n in os.listdir(f"{out}/events") if n.startswith("batch_id=")]) == batches
+        got = landed_streams.read_ingested(spark, out).select("file_name", "line_no", "id").collect()
+        assert sorted(map(tuple, got)) == [(f"{i}.csv", 1, i) for i in range(6)]
