@@ -90,7 +90,7 @@ LATEST_COLUMNS = ["path", "master", "wall_clock_sec", "total_rows"]
 
 
 def latest_record_stream(spark: SparkSession, results_dir: str, table_dir: str, checkpoint: str,
-                         files_per_batch: int | None = None) -> None:
+                         files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> None:
     """Follows run record files and upserts the newest record per workload and mode.
 
     Each record file is read whole (a record is one small JSON document). The
@@ -99,9 +99,7 @@ def latest_record_stream(spark: SparkSession, results_dir: str, table_dir: str,
     """
     root_uri = qualified(spark, results_dir)
     reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.load(results_dir).select(
+    stream = reader.options(**batch_limits(files_per_batch, bytes_per_batch)).load(results_dir).select(
         _relative(F.col("_metadata.file_path"), root_uri).alias("path"), F.col("value").alias("body")
     )
     table = VersionedTable(spark, table_dir)

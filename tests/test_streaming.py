@@ -203,3 +203,15 @@ def test_small_csv_files_share_a_batch(spark):
         assert len([n for n in os.listdir(f"{out}/events") if n.startswith("batch_id=")]) == batches
         got = landed_streams.read_ingested(spark, out).select("file_name", "line_no", "id").collect()
         assert sorted(map(tuple, got)) == [(f"{i}.csv", 1, i) for i in range(6)]
+
+
+def test_small_records_share_a_batch(spark):
+    land, work = _work(), _work()
+    for i in range(6):
+        os.makedirs(f"{land}/results/w{i % 2}", exist_ok=True)
+        with open(f"{land}/results/w{i % 2}/local_{i}.json", "w", encoding="utf-8") as fh:
+            fh.write('{"mode": "local", "total_rows": %d}' % i)
+    landed_streams.latest_record_stream(spark, land, f"{work}/t", f"{work}/ck", bytes_per_batch=1 << 20)
+    assert [n for n in os.listdir(f"{work}/t") if n.endswith(".json") and not n.startswith(".")] == ["v=0.json"]
+    got = landed_streams.read_latest_records(spark, f"{work}/t").select("workload", "total_rows").collect()
+    assert sorted(map(tuple, got)) == [("w0", 4), ("w1", 5)]
