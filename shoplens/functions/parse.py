@@ -61,6 +61,12 @@ def parse_price(text: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT) & finite, d)
 
 
+def epoch_seconds(ntz: Column | str) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a zone-free timestamp without a fraction, without any time zone."""
+    since = _col(ntz) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return since.cast("interval second").cast("bigint")
+
+
 def epoch_micros(ntz: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to a zone-free timestamp, without any time zone.
 

@@ -10,18 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.parse import strict_timestamp
+from shoplens.functions.parse import epoch_seconds, strict_timestamp
+from shoplens.operators.spread import tasks_for
 
 STEPS = ("view", "click", "add_to_cart", "purchase")
 DAY_SEC = 86_400
 
 
-def _seconds(at: Column) -> Column:
-    """Seconds from 1970-01-01 00:00:00, without any time zone."""
-    days = F.datediff(F.to_date(at), F.lit("1970-01-01").cast("date")).cast("long")
-    return days * DAY_SEC + F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at)
-
-
 def _moment(seconds: Column) -> Column:
     """The zone-free timestamp of such a number of seconds."""
     interval = F.make_dt_interval(secs=seconds)
@@ -30,7 +25,7 @@ def _moment(seconds: Column) -> Column:
 
 def timed_users(events: DataFrame, *columns: str) -> DataFrame:
     """The given columns of all rows with a user and a valid event time, which becomes ``sec``."""
-    known = events.where(F.col("user_id").isNotNull()).select(*columns, _seconds(strict_timestamp("event_time")).alias("sec"))
+    known = events.where(F.col("user_id").isNotNull()).select(*columns, epoch_seconds(strict_timestamp("event_time")).alias("sec"))
     return known.where(F.col("sec").isNotNull())
 
 
@@ -80,12 +75,15 @@ def peak_visitors(events: DataFrame, gap_sec: int = 1_800) -> DataFrame:
     A visit goes on while a user's next event in the country comes at most
     ``gap_sec`` later, and is open in its first and last second too. One across
     midnight counts on each of its days. Visits become one entry and one exit,
-    summed by second, so a day has at most 86,400 rows to add up.
+    summed by second, so a day has at most 86,400 rows to add up. Most users
+    come rarely, so there are nearly as many visits as events: rows are dealt
+    to as many tasks as the log needs before each grouping.
     """
-    moments = timed_users(events, "country", "user_id")
+    tasks = tasks_for(events)
     user = ["country", "user_id"]
     # events in the same slot always share a visit
-    slots = moments.groupBy(*user, F.floor(F.col("sec") / gap_sec).alias("slot")).agg(F.min("sec").alias("first"), F.max("sec").alias("last"))
+    moments = timed_users(events, *user).withColumn("slot", F.floor(F.col("sec") / gap_sec)).repartition(tasks, *user, "slot")
+    slots = moments.groupBy(*user, "slot").agg(F.min("sec").alias("first"), F.max("sec").alias("last")).repartition(tasks, *user)
     by_time = Window.partitionBy(*user).orderBy("slot")
     before = F.lag("last").over(by_time)
     begins = F.when(before.isNull() | (F.col("first") - before > gap_sec), F.col("first"))
@@ -99,10 +97,12 @@ def peak_visitors(events: DataFrame, gap_sec: int = 1_800) -> DataFrame:
     opens = F.struct(F.greatest("visit", F.col("day") * DAY_SEC).alias("sec"), F.lit(1).alias("change"))
     closes = F.struct((F.col("end") + 1).alias("sec"), F.lit(-1).alias("change"))
     changes = (
-        days.select("country", "day", F.explode(F.array(opens, closes)).alias("c"))
-        .where(F.col("c.sec") < (F.col("day") + 1) * DAY_SEC)
-        .groupBy("country", "day", "c.sec")
-        .agg(F.sum("c.change").alias("change"), F.count_if(F.col("c.change") > 0).alias("opened"))
+        days.select("country", "day", F.inline(F.array(opens, closes)))
+        .where(F.col("sec") < (F.col("day") + 1) * DAY_SEC)
+        .repartition(tasks, "country", "day", "sec")
+        .groupBy("country", "day", "sec")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("opened"))
+        .repartition(tasks, "country", "day")
     )
     so_far = Window.partitionBy("country", "day").orderBy("sec")
     peak = F.max(F.struct("open", F.negative("sec").alias("sec"))).alias("peak")

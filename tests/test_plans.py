@@ -9,12 +9,12 @@ import re
 import tempfile
 
 from shoplens import catalog
-from shoplens.operators import summaries
+from shoplens.operators import journeys, paths, quality, spread, summaries
 from shoplens.plans import comparison_job, summary_job
 from shoplens.sinks import run_record
 from shoplens.sources import run_records, tables
 
-from helpers import spark_rows
+from helpers import assert_same_rows, spark_rows
 
 
 def _plan(df) -> str:
@@ -78,3 +78,16 @@ def test_record_files_round_trip_through_a_results_folder(spark, data_dir):
     assert [r.reason for r in out.rejected.collect()] == ["not_json_file"]
     assert [r.mode for r in out.listing.orderBy("position").collect()] == ["local", "cluster", "yarn"]
     assert os.path.exists(f"{results}/local_100.json")
+
+
+def _assert_more_tasks_for_more_rows(spark, root, monkeypatch, report, sql):
+    events = tables.shop_events(spark, root)
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", events.count() // 7)
+    result = report(events)
+    tasks = re.findall(r"hashpartitioning\(.*, (\d+)\)", _plan(result))
+    assert tasks and set(tasks) <= {"7", "8"}
+    assert_same_rows(result, root, sql)
+
+
+def test_peak_visitors_take_more_tasks_for_more_rows(spark, odd, monkeypatch):
+    _assert_more_tasks_for_more_rows(spark, odd, monkeypatch, paths.peak_visitors, paths.PEAK_VISITORS_SQL)
