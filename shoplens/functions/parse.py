@@ -25,18 +25,11 @@ def strict_timestamp(text: Column | str) -> Column:
     """Timestamp without zone for text written exactly ``YYYY-MM-DDTHH:MM:SS``.
 
     Any other spelling, an impossible calendar date, hour 24 or second 60
-    gives NULL. No session time zone is involved.
+    gives NULL. No session time zone is involved. The text is read once, as
+    Spark may repeat the whole expression wherever its result is used.
     """
     t = _col(text)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(t, start, length).try_cast("int")
-
-    made = F.try_make_timestamp_ntz(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
-    )
-    ok = t.rlike(ISO_SECONDS) & (part(18, 2) <= 59)
-    return F.when(ok, made)
+    return F.when(t.rlike(ISO_SECONDS), t.try_cast("timestamp_ntz"))
 
 
 def strict_date(text: Column | str) -> Column:

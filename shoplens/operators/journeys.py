@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.parse import epoch_micros, strict_date, strict_timestamp
+from shoplens.functions.parse import epoch_micros, epoch_seconds, strict_date, strict_timestamp
 
 
 def _timed(events: DataFrame) -> DataFrame:
@@ -25,28 +25,41 @@ def user_sessions(events: DataFrame, gap_sec: int = 1800) -> DataFrame:
 
     A visit ends where the next event comes more than ``gap_sec`` later. Events
     in the same slot of ``gap_sec`` always share a visit, so slots are chained
-    into visits, and each row finds its visit by user and slot.
+    into visits, and each row finds its visit by user and slot. Events and
+    products become rows of their own, one per visit and id, so that all three
+    distinct counts are plain counts after a single grouping.
     """
-    gap = gap_sec * 1_000_000
-    micros = epoch_micros("at")
+    bought = F.col("event_type") == "purchase"
     rows = _timed(events).select(
-        "user_id", "at", "event_id", "product_id",
-        F.when(F.col("event_type") == "purchase", F.col("event_id")).alias("purchase_id"),
-        (micros - F.pmod(micros, F.lit(gap))).alias("slot"),
+        "user_id", "at", "event_id", "product_id", F.coalesce(bought, F.lit(False)).alias("bought"),
+        F.floor(epoch_seconds("at") / gap_sec).alias("slot"),
     )
     by_slot = Window.partitionBy("user_id").orderBy("slot")
     slots = rows.groupBy("user_id", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    pause = epoch_micros("first") - epoch_micros("before")
+    pause = epoch_seconds("first") - epoch_seconds("before")
     visits = (
         slots.withColumn("before", F.lag("last").over(by_slot))
-        .withColumn("start", F.when(F.col("before").isNull() | (pause > gap), F.col("first")))
+        .withColumn("start", F.when(F.col("before").isNull() | (pause > gap_sec), F.col("first")))
         .select("user_id", "slot", F.last("start", ignorenulls=True).over(by_slot).alias("session_start"))
     )
-    return rows.join(visits, ["user_id", "slot"]).groupBy("user_id", "session_start").agg(
-        F.max("at").alias("session_end"),
-        F.count_distinct("event_id").alias("events"),
-        F.count_distinct("product_id").alias("products"),
-        F.count_distinct("purchase_id").alias("purchases"),
+
+    def item(is_event: bool, number: str, purchase: Column) -> Column:
+        return F.struct(F.lit(is_event).alias("is_event"), F.col(number).alias("number"), purchase.alias("purchase"))
+
+    items = F.array(item(True, "event_id", F.col("bought")), item(False, "product_id", F.lit(False)))
+    known = F.col("number").isNotNull()
+    return (
+        rows.join(visits, ["user_id", "slot"])
+        .select("user_id", "session_start", "at", F.inline(items))
+        .groupBy("user_id", "session_start", "is_event", "number")
+        .agg(F.max("at").alias("last"), F.max("purchase").alias("purchase"))
+        .groupBy("user_id", "session_start")
+        .agg(
+            F.max("last").alias("session_end"),
+            F.count_if(F.col("is_event") & known).alias("events"),
+            F.count_if(~F.col("is_event") & known).alias("products"),
+            F.count_if(F.col("purchase") & known).alias("purchases"),
+        )
     )
 
 

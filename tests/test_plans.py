@@ -91,3 +91,9 @@ def _assert_more_tasks_for_more_rows(spark, root, monkeypatch, report, sql):
 
 def test_peak_visitors_take_more_tasks_for_more_rows(spark, odd, monkeypatch):
     _assert_more_tasks_for_more_rows(spark, odd, monkeypatch, paths.peak_visitors, paths.PEAK_VISITORS_SQL)
+
+
+def test_visits_count_ids_without_repeating_rows_per_count(spark, odd):
+    sessions = journeys.user_sessions(tables.shop_events(spark, odd))
+    assert "Expand" not in _plan(sessions)
+    assert_same_rows(sessions, odd, journeys.USER_SESSIONS_SQL)
