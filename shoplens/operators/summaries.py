@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.money import exact_mean, exact_sum, exact_total, money
 from shoplens.functions.parse import strict_date, strict_timestamp
+from shoplens.operators.spread import tasks_for
 
 
 def events_count() -> Column:
@@ -207,13 +208,18 @@ def monthly_category_revenue(events: DataFrame) -> DataFrame:
 def user_activity(events: DataFrame) -> DataFrame:
     """Per user: events, purchases, spend, distinct products and countries, first and last time.
 
-    Two distinct counts make Spark repeat every row per count, so rows are
-    first reduced to one per user, product and country.
+    Rows are first reduced to one per user, product and country, which bounds
+    those of a busy user. Instead of two distinct counts, which would repeat
+    every row, the first row of each product and country is counted. Rows are
+    dealt to as many tasks as the log needs, as most of them stay.
     """
+    tasks = tasks_for(events)
     is_purchase = F.col("event_type") == "purchase"
     ts = strict_timestamp("event_time")
     seen = (
         events.where(F.col("user_id").isNotNull())
+        .select("user_id", "product_id", "country", "event_type", "price", "event_time")
+        .repartition(tasks, "user_id", "product_id", "country")
         .groupBy("user_id", "product_id", "country")
         .agg(
             events_count(),
@@ -223,12 +229,22 @@ def user_activity(events: DataFrame) -> DataFrame:
             F.max(ts).alias("last_event"),
         )
     )
-    return seen.groupBy("user_id").agg(
+
+    def is_first(key: str, then: str) -> Column:
+        place = F.row_number().over(Window.partitionBy("user_id", key).orderBy(then))
+        return F.col(key).isNotNull() & (place == 1)
+
+    marked = (
+        seen.repartition(tasks, "user_id")
+        .withColumn("new_product", is_first("product_id", "country"))
+        .withColumn("new_country", is_first("country", "product_id"))
+    )
+    return marked.groupBy("user_id").agg(
         F.sum("events").alias("events"),
         F.sum("purchases").alias("purchases"),
         money(F.sum("rev")).alias("spend"),
-        F.count_distinct("product_id").alias("products"),
-        F.count_distinct("country").alias("countries"),
+        F.count_if("new_product").alias("products"),
+        F.count_if("new_country").alias("countries"),
         F.min("first_event").alias("first_event"),
         F.max("last_event").alias("last_event"),
     )

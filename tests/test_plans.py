@@ -97,3 +97,7 @@ def test_visits_count_ids_without_repeating_rows_per_count(spark, odd):
     sessions = journeys.user_sessions(tables.shop_events(spark, odd))
     assert "Expand" not in _plan(sessions)
     assert_same_rows(sessions, odd, journeys.USER_SESSIONS_SQL)
+
+
+def test_user_activity_takes_more_tasks_for_more_rows(spark, odd, monkeypatch):
+    _assert_more_tasks_for_more_rows(spark, odd, monkeypatch, summaries.user_activity, summaries.USER_ACTIVITY_SQL)
