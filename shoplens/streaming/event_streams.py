@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.money import exact_total, finite, money
 from shoplens.functions.parse import epoch_micros, strict_timestamp
-from shoplens.operators.quality import CONTENT_COLUMNS
+from shoplens.operators.quality import first_arrivals
 from shoplens.sinks.files import list_names
 from shoplens.sinks.versioned import VersionedTable
 from shoplens.sources.tables import SHOP_EVENTS_SCHEMA
@@ -91,8 +91,8 @@ def country_summary_stream(events: DataFrame, partials_dir: str, checkpoint: str
     run_to_end(events.writeStream.foreachBatch(write_batch), checkpoint)
 
 
-def _partial_batches(spark: SparkSession, partials_dir: str) -> list[int]:
-    return sorted(int(n.split("=", 1)[1]) for n in list_names(spark, partials_dir) if n.startswith("batch_id="))
+def _batches(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in list_names(spark, root) if n.startswith("batch_id="))
 
 
 def compact_country_partials(spark: SparkSession, partials_dir: str, compacted_dir: str) -> int | None:
@@ -102,7 +102,7 @@ def compact_country_partials(spark: SparkSession, partials_dir: str, compacted_d
     version plus only the partials written after it. Partials are left in
     place for the retention policy; a stopped compaction leaves no version.
     """
-    batches = _partial_batches(spark, partials_dir)
+    batches = _batches(spark, partials_dir)
     if not batches:
         return None
     table = VersionedTable(spark, compacted_dir)
@@ -137,7 +137,7 @@ def read_country_summary(spark: SparkSession, partials_dir: str, compacted_dir:
         done = table.latest_version()
         if done is not None:
             rows = table.read(version=done)
-            if any(b > done for b in _partial_batches(spark, partials_dir)):
+            if any(b > done for b in _batches(spark, partials_dir)):
                 rows = rows.unionByName(_partials_after(spark, partials_dir, done))
     if rows is None:
         rows = _partials_after(spark, partials_dir, None)
@@ -155,23 +155,21 @@ def read_country_summary(spark: SparkSession, partials_dir: str, compacted_dir:
 def first_arrival_stream(events: DataFrame, output_dir: str, checkpoint: str) -> None:
     """Appends the first arrival of every event id, once, to the output table.
 
-    The state store keeps per event id the least (received_at, content) row
-    seen and the first and last micro-batch it occurred in; each batch's
-    timestamp is fixed by Spark, so an id is new exactly when both are this
-    batch. Work per batch is proportional to the batch, not to the history.
+    The output itself tells which ids earlier micro-batches have passed on; only
+    its id column is read. So nothing is held in memory between batches, however
+    many ids there are. As each batch reads the ids so far, a long log is better
+    taken in a few large batches than in many small ones.
     """
-    best = F.min(F.struct("received_at", *CONTENT_COLUMNS)).alias("best")
-    state = events.withColumn("__batch_ts", F.current_timestamp()).groupBy("event_id").agg(
-        best, F.min("__batch_ts").alias("__first"), F.max("__batch_ts").alias("__last")
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("__first") == F.col("__last")).select(
-            "event_id", *[F.col(f"best.{c}").alias(c) for c in CONTENT_COLUMNS], F.col("best.received_at").alias("received_at")
-        )
+        new = first_arrivals(batch)
+        if any(b < batch_id for b in _batches(batch.sparkSession, output_dir)):
+            stored = batch.sparkSession.read.schema("event_id long, batch_id long").parquet(output_dir)
+            passed = stored.where(F.col("batch_id") < batch_id).select(F.col("event_id").alias("passed_id"))
+            new = new.join(passed, F.col("event_id").eqNullSafe(F.col("passed_id")), "left_anti")
         new.write.mode("overwrite").parquet(_batch_path(output_dir, batch_id))
 
-    run_to_end(state.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    run_to_end(events.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 # Hourly counts with a lateness allowance --------------------------------------

@@ -215,3 +215,17 @@ def test_small_records_share_a_batch(spark):
     assert [n for n in os.listdir(f"{work}/t") if n.endswith(".json") and not n.startswith(".")] == ["v=0.json"]
     got = landed_streams.read_latest_records(spark, f"{work}/t").select("workload", "total_rows").collect()
     assert sorted(map(tuple, got)) == [("w0", 4), ("w1", 5)]
+
+
+def test_first_arrivals_hold_no_state_between_batches(spark):
+    # Made-up deliveries: id 1 and id 2 come again in a later file, and so does id 3.
+    at = dt.datetime(2024, 1, 1)
+    land, work = _work(), _work()
+    for i, ids in enumerate(([1, 2], [1, 2, 3], [3, 4])):
+        rows = [(n, i, "view", 7, "books", 2.0, "US", None, at + dt.timedelta(days=i)) for n in ids]
+        spark.createDataFrame(rows, tables.SHOP_EVENTS_SCHEMA).coalesce(1).write.parquet(f"{land}/part={i}")
+        stream = event_streams.read_event_stream(spark, f"{land}/*", files_per_batch=1)
+        event_streams.first_arrival_stream(stream, f"{work}/out", f"{work}/ck")
+    got = spark.read.parquet(f"{work}/out").select("event_id", "user_id").collect()
+    assert sorted(map(tuple, got)) == [(1, 0), (2, 0), (3, 1), (4, 2)]
+    assert not os.path.exists(f"{work}/ck/state")
