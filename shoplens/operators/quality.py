@@ -114,15 +114,19 @@ def late_arrivals(events: DataFrame, late_after_sec: int = 3600) -> DataFrame:
 def summary_invariants_check(events: DataFrame) -> DataFrame:
     """Four consistency checks between the country summary, the category summary and the row count.
 
-    One GROUPING SETS aggregate over (country), (category) and () gives every
-    input; the checks are then computed over that small result.
+    One GROUPING SETS aggregate over (country), (category) and () gives events
+    and revenues. Users are counted beside it, from the distinct pairs of country
+    and user: in the same aggregate, every user would also be kept per category.
     """
     sets = events.groupingSets([["country"], ["category"], []], "country", "category").agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("events"),
-        F.count_distinct("user_id").alias("users"),
         exact_total("price").alias("rev"),
     )
+    known = events.where(F.col("user_id").isNotNull())
+    per_country = known.select("country", "user_id").distinct().groupBy("country").agg(F.count(F.lit(1)).alias("users"))
+    most = per_country.agg(F.max("users").alias("users"))
+    everyone = known.select("user_id").distinct().agg(F.count(F.lit(1)).alias("users"))
     gid = F.col("gid")
     checks = sets.agg(
         F.coalesce(F.sum(F.when(gid == 1, F.col("events"))), F.lit(0)).alias("country_events"),
@@ -130,8 +134,8 @@ def summary_invariants_check(events: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(gid == 3, F.col("events"))), F.lit(0)).alias("total"),
         F.coalesce(F.sum(F.when(gid == 1, F.col("rev"))), F.lit(0)).alias("country_rev"),
         F.coalesce(F.sum(F.when(gid == 2, F.col("rev"))), F.lit(0)).alias("category_rev"),
-        F.coalesce(F.max(F.when(gid == 1, F.col("users"))), F.lit(0)).alias("max_country_users"),
-        F.coalesce(F.max(F.when(gid == 3, F.col("users"))), F.lit(0)).alias("all_users"),
+        F.coalesce(F.first(most.scalar()), F.lit(0)).alias("max_country_users"),
+        F.first(everyone.scalar()).alias("all_users"),
     )
     rows = checks.selectExpr(
         "stack(4,"

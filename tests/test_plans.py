@@ -93,11 +93,18 @@ def test_peak_visitors_take_more_tasks_for_more_rows(spark, odd, monkeypatch):
     _assert_more_tasks_for_more_rows(spark, odd, monkeypatch, paths.peak_visitors, paths.PEAK_VISITORS_SQL)
 
 
+def test_user_activity_takes_more_tasks_for_more_rows(spark, odd, monkeypatch):
+    _assert_more_tasks_for_more_rows(spark, odd, monkeypatch, summaries.user_activity, summaries.USER_ACTIVITY_SQL)
+
+
 def test_visits_count_ids_without_repeating_rows_per_count(spark, odd):
     sessions = journeys.user_sessions(tables.shop_events(spark, odd))
     assert "Expand" not in _plan(sessions)
     assert_same_rows(sessions, odd, journeys.USER_SESSIONS_SQL)
 
 
-def test_user_activity_takes_more_tasks_for_more_rows(spark, odd, monkeypatch):
-    _assert_more_tasks_for_more_rows(spark, odd, monkeypatch, summaries.user_activity, summaries.USER_ACTIVITY_SQL)
+def test_summary_checks_keep_no_users_per_category(spark, odd):
+    checks = quality.summary_invariants_check(tables.shop_events(spark, odd))
+    keys = re.findall(r"^Keys \[\d+\]: \[(.*)\]", _plan(checks), flags=re.M)
+    assert keys and not any("category" in k and "user_id" in k for k in keys)
+    assert_same_rows(checks, odd, quality.SUMMARY_INVARIANTS_CHECK_SQL)
