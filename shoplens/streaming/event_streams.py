@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.money import exact_total, finite, money
-from shoplens.functions.parse import epoch_micros, strict_timestamp
+from shoplens.functions.parse import epoch_seconds, strict_timestamp
 from shoplens.operators.quality import first_arrivals
 from shoplens.sinks.files import list_names
 from shoplens.sinks.versioned import VersionedTable
@@ -57,12 +57,12 @@ def hour_start(ntz: Column) -> Column:
 
 
 def instant(ntz: Column) -> Column:
-    """A zone-free timestamp as the TIMESTAMP instant with the same UTC wall-clock reading.
+    """A zone-free timestamp in whole seconds as the TIMESTAMP instant with the same UTC wall-clock reading.
 
-    Watermarks need TIMESTAMP; mapping through epoch microseconds keeps hour
+    Watermarks need TIMESTAMP; mapping through epoch seconds keeps hour
     boundaries independent of the session time zone.
     """
-    return F.timestamp_micros(epoch_micros(ntz))
+    return F.timestamp_seconds(epoch_seconds(ntz))
 
 
 def wall_clock(ts: Column) -> Column:
