@@ -212,23 +212,28 @@ def quarantine_stream(
     goes there with reason 'no_event_time'; the rest are counted into
     ``counts`` per hour and country. Each row is judged by its own arrival, so
     the result doesn't depend on how the log is split into files or batches.
+
+    Both tables read the micro-batch from its files. Judging a row again takes
+    far less time and memory than keeping all columns of the batch for a second
+    use. Each reads the event time once per row: Spark repeats a column's whole
+    expression wherever a filter names it.
     """
     root = output_dir.rstrip("/")
 
+    def in_time(hour: Column) -> Column:
+        closes = (hour * 3600 + 3600 + lateness_sec) * F.expr("INTERVAL '1' SECOND")
+        return F.coalesce(F.col("received_at") - _epoch() < closes, F.lit(False))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        closes = F.timestamp_add("SECOND", F.lit(3600 + lateness_sec), F.col("hour_start"))
-        reason = F.when(F.col("hour_start").isNull(), "no_event_time").when(F.col("received_at") >= closes, "late")
-        timed = batch.withColumn("hour_start", hour_start(strict_timestamp("event_time")))
-        tagged = timed.withColumn("reason", reason).cache()
-        try:
-            diverted = tagged.where(F.col("reason").isNotNull()).select(*SHOP_EVENTS_SCHEMA.fieldNames(), "reason")
-            diverted.write.mode("overwrite").parquet(_batch_path(f"{root}/quarantine", batch_id))
-            in_time = tagged.where(F.col("reason").isNull()).groupBy("hour_start", "country")
-            in_time.agg(F.count(F.lit(1)).alias("events")).write.mode("overwrite").parquet(
-                _batch_path(f"{root}/counts", batch_id)
-            )
-        finally:
-            tagged.unpersist()
+        time = strict_timestamp("event_time")
+        hour = F.floor(epoch_seconds(time) / 3600)
+        reason = F.when(time.isNull(), "no_event_time").otherwise("late").alias("reason")
+        diverted = batch.where(~in_time(hour)).select(*SHOP_EVENTS_SCHEMA.fieldNames(), reason)
+        diverted.write.mode("overwrite").parquet(_batch_path(f"{root}/quarantine", batch_id))
+        placed = batch.select(hour.alias("hour"), "country", "received_at").groupBy("hour", "country")
+        counts = placed.agg(F.count_if(in_time(F.col("hour"))).alias("events")).where("events > 0")
+        start = wall_clock(F.timestamp_seconds(F.col("hour") * 3600)).alias("hour_start")
+        counts.select(start, "country", "events").write.mode("overwrite").parquet(_batch_path(f"{root}/counts", batch_id))
 
     run_to_end(events.writeStream.foreachBatch(write_batch), checkpoint)
 

@@ -113,6 +113,29 @@ def test_quarantine_judges_arrival_whatever_the_files(spark, data_dir):
     assert late == [expected, expected] and expected
 
 
+def test_quarantine_keeps_no_copy_of_a_batch_and_closes_hours_exactly(spark, monkeypatch):
+    # Made-up events around the instant their hour closes, before and after 1970.
+    tick, rows = dt.timedelta(microseconds=1), []
+    for year in (1969, 2024):
+        closed, sent = dt.datetime(year, 3, 1, 12), f"{year}-03-01T10:59:59"
+        rows += [(year, sent, closed - tick), (year + 10_000, sent, closed), (year + 20_000, "yesterday", closed)]
+    full = [(i, 1, "view", 1, "books", 1.0, None, sent, at) for i, sent, at in rows]
+    land, work = _work(), _work()
+    spark.createDataFrame(full, tables.SHOP_EVENTS_SCHEMA).coalesce(1).write.parquet(f"{land}/part=0")
+
+    def refuse(*_):
+        raise AssertionError("a whole micro-batch was kept")
+
+    for name in ("cache", "persist"):
+        monkeypatch.setattr(type(spark.range(0)), name, refuse)
+    stream = event_streams.read_event_stream(spark, f"{land}/*")
+    event_streams.quarantine_stream(stream, f"{work}/out", f"{work}/ck", lateness_sec=3600)
+    got = {r.event_id: r.reason for r in event_streams.read_quarantine(spark, f"{work}/out").collect()}
+    assert got == {11969: "late", 12024: "late", 21969: "no_event_time", 22024: "no_event_time"}
+    counts = event_streams.read_quarantine_counts(spark, f"{work}/out").collect()
+    assert {(r.hour_start, r.country, r.events) for r in counts} == {(dt.datetime(y, 3, 1, 10), None, 1) for y in (1969, 2024)}
+
+
 def test_csv_ingest_restart_loads_each_file_once(spark, data_dir):
     lines = pq.read_table(f"{data_dir}/sf0.01/event_lines.parquet").to_pylist()
     by_file = {}
